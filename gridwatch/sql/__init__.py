@@ -1,0 +1,15 @@
+"""Reference SQL for the reports, one file per report, over views named after
+the input tables.  Tests run it in DuckDB and compare it with the Spark jobs."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Report name to SQL text, for every report that has a SQL statement."""
+    out: dict[str, str] = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return out
