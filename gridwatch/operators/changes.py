@@ -66,6 +66,11 @@ def migrate_state_keys(state: DataFrame, bindings: DataFrame, months: DataFrame)
     row just before it.  The window is per (feed, new key), a handful of rows.
     """
     legacy = bindings.filter(F.col("keys_canonical") == F.lit(False)).select("feed_id")
+    return rekey_state(state, legacy, months)
+
+
+def rekey_state(state: DataFrame, legacy: DataFrame, months: DataFrame) -> DataFrame:
+    """Re-key the state rows of the ``legacy`` feeds; see ``migrate_state_keys``."""
     rows = state.join(legacy, "feed_id", "left_semi")
     rows = with_canonical_title(rows, months).withColumn("new_key", row_key())
     order = Window.partitionBy("feed_id", "new_key").orderBy("sheet_order", "row_key")
@@ -104,11 +109,11 @@ def migration_collisions(state: DataFrame, bindings: DataFrame, months: DataFram
     )
 
 
-def prepared_state(state: DataFrame, bindings: DataFrame, months: DataFrame) -> DataFrame:
+def prepared_state(state: DataFrame, meta: DataFrame, months: DataFrame) -> DataFrame:
     """Stored rows as a feed's first step sees them: legacy feeds re-keyed."""
-    legacy = bindings.filter(F.col("keys_canonical") == F.lit(False)).select("feed_id")
+    legacy = meta.filter(~F.col("meta_canonical")).select("feed_id")
     kept = state.join(legacy, "feed_id", "left_anti").select(*STATE_COLUMNS)
-    migrated = migrate_state_keys(state, bindings, months).select(*STATE_COLUMNS)
+    migrated = rekey_state(state, legacy, months).select(*STATE_COLUMNS)
     return kept.unionByName(migrated)
 
 
@@ -218,7 +223,7 @@ def decide(rows: DataFrame, prev: DataFrame, steps: DataFrame, policy: ChangePol
     return decisions, gate
 
 
-def _stored(decisions: DataFrame) -> DataFrame:
+def restore_stored(decisions: DataFrame) -> DataFrame:
     """What each row leaves in the state: the signature, unless its send failed."""
     failed = (F.col("action") == "send") & F.col("failed")
     return decisions.withColumn(
@@ -274,7 +279,7 @@ def run_steps(
     no_failure = rows.withColumn("stored_command", F.col("signature")).withColumn("stored_norm", F.col("resigned"))
     prev = first_prev.unionByName(_shifted(no_failure, steps))
     decisions, gate = decide(rows, prev, steps, policy)
-    decisions = _stored(decisions)
+    decisions = restore_stored(decisions)
     if send_log is None:
         return StepRun(steps, prev, decisions, gate)
 
@@ -284,7 +289,7 @@ def run_steps(
     for _ in range(max_rounds):
         prev = first_prev.unionByName(_shifted(decisions, steps))
         nxt, gate = decide(rows, prev, steps, policy)
-        nxt = cut_lineage(_stored(nxt))
+        nxt = cut_lineage(restore_stored(nxt))
         changed = (
             nxt.select(*ROW_KEY, F.col("stored_command").alias("a"), F.col("action").alias("x"))
             .join(decisions.select(*ROW_KEY, F.col("stored_command").alias("b"), F.col("action").alias("y")), ROW_KEY)

@@ -508,3 +508,44 @@ def chat_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
     return T.approx_distinct_messages(job(spark, folder).inputs.messages)
+
+
+# ---------------------------------------------------------------- committing and streaming jobs
+
+
+def process_poll(spark: SparkSession, folder: str) -> DataFrame:
+    from .poll import process_poll as run
+
+    return run(spark, folder)
+
+
+def replace_state(spark: SparkSession, folder: str) -> DataFrame:
+    from .poll import replace_state as run
+
+    return run(spark, folder)
+
+
+def deliver_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    from .poll import deliver_outbox as run
+
+    return run(spark, folder)
+
+
+def watch_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the watcher over everything available and return its committed decisions."""
+    from ..streaming import watch as W
+    from .poll import new_work_folder
+
+    work = new_work_folder(spark, "watch")
+    W.watch_snapshots(spark, folder, work).awaitTermination()
+    return W.snapshot_decisions(spark, work)
+
+
+def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run continuous ingest over everything available and return the appended records."""
+    from ..streaming import watch as W
+    from .poll import new_work_folder
+
+    work = new_work_folder(spark, "ingest")
+    W.ingest_stream(spark, folder, work).awaitTermination()
+    return W.ingested_records(spark, work)

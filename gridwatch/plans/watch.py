@@ -53,7 +53,7 @@ class WatchJob:
 
     @cached_property
     def start_state(self) -> DataFrame:
-        return C.prepared_state(self.inputs.state, self.inputs.bindings, self.inputs.months)
+        return C.prepared_state(self.inputs.state, self.meta, self.inputs.months)
 
     # ------------------------------------------------------------ runs
 
