@@ -25,14 +25,14 @@ ROW_KEY = ["feed_id", "poll_id", "row_key"]
 STATE_COLUMNS = ["feed_id", "row_key", "sheet_name", "row_number", "command", "sheet_order", "last_seen_at"]
 
 
-def actionable_rows(records: DataFrame, watched_column: str) -> DataFrame:
+ACTIONABLE_COLUMNS = ["feed_id", "poll_id", "sheet_id", "sheet_name", "sheet_order", "row_number", "row_key", "command"]
+
+
+def actionable_rows(records: DataFrame, watched_column: str, keep_values: bool = False) -> DataFrame:
     """Records whose watched cell is non-empty; a tab without the column gives none."""
     command = F.coalesce(F.try_element_at("values", F.lit(watched_column)), F.lit(""))
-    return (
-        records.withColumn("command", command)
-        .filter(F.col("command") != "")
-        .select("feed_id", "poll_id", "sheet_id", "sheet_name", "sheet_order", "row_number", "row_key", "command")
-    )
+    cols = ACTIONABLE_COLUMNS + (["values"] if keep_values else [])
+    return records.withColumn("command", command).filter(F.col("command") != "").select(*cols)
 
 
 def sign_rows(actionable: DataFrame) -> DataFrame:
@@ -159,6 +159,7 @@ def plan_steps(sequence: DataFrame, meta: DataFrame) -> DataFrame:
 
 def step_rows(signed: DataFrame, steps: DataFrame) -> DataFrame:
     """The signed actionable rows of the polls that are steps of this run."""
+    signed = signed.select(*ACTIONABLE_COLUMNS, "signature", "resigned")
     return signed.join(steps.select("feed_id", "poll_id", "poll_rank", "next_poll_id", "polled_at"), ["feed_id", "poll_id"])
 
 

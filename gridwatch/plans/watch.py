@@ -17,6 +17,7 @@ from ..functions.presets import WatchConfig
 from ..operators import changes as C
 from ..operators import ingest as I
 from ..operators import render as R
+from ..session import materialize
 from ..sources.tables import Inputs
 
 
@@ -41,7 +42,14 @@ class WatchJob:
 
     @cached_property
     def signed(self) -> DataFrame:
-        return C.sign_rows(self.actionable)
+        """Signed actionable rows with their record values, written once per job.
+
+        The change engine, the gate count and rendering all read these rows; a
+        columnar copy in the checkpoint folder lets each read take only the
+        columns it needs instead of re-running ingest and the NFKC UDF.
+        """
+        rows = C.actionable_rows(self.records, self.config.watched_column, keep_values=True)
+        return materialize(C.sign_rows(rows), "signed")
 
     @cached_property
     def sequence(self) -> DataFrame:
@@ -90,9 +98,9 @@ class WatchJob:
     # ------------------------------------------------------------ rendering
 
     def with_values(self, decisions: DataFrame) -> DataFrame:
-        """Join decided rows back to their records, late, for rendering."""
-        rec = self.records.select("feed_id", "poll_id", "sheet_id", "row_number", "values")
-        return decisions.join(rec, ["feed_id", "poll_id", "sheet_id", "row_number"])
+        """Join decided rows back to their record values, late, for rendering."""
+        rec = self.signed.select("feed_id", "poll_id", "row_key", "values")
+        return decisions.join(rec, ["feed_id", "poll_id", "row_key"])
 
     def rendered(self, run: C.StepRun) -> DataFrame:
         sends = run.decisions.filter(F.col("action") == "send")
