@@ -259,7 +259,6 @@ def run_steps(
     meta: DataFrame,
     policy: ChangePolicy,
     send_log: DataFrame | None = None,
-    max_rounds: int = 64,
 ) -> StepRun:
     """Run the keyed state machine over every step of every feed.
 
@@ -269,7 +268,12 @@ def run_steps(
     before it.  We then iterate to the fixed point: each round recomputes all
     steps from the previous round's stored rows; round r is exact for every
     feed's first r steps, and we stop once the stored rows no longer change.
-    Every round is checkpointed so lineage stays short.
+    The steps depend on each other only forward in time, so the fixed point is
+    unique and equals the sequential result; it is reached after at most as
+    many rounds as the longest feed has steps, and usually after a few, since a
+    failure only reaches the polls that follow it while it keeps changing
+    their decisions.  Every round is written to the checkpoint folder so
+    lineage stays short.
     """
     steps = plan_steps(sequence, meta)
     rows = step_rows(signed, steps)
@@ -287,7 +291,9 @@ def run_steps(
     from ..session import cut_lineage
 
     decisions = cut_lineage(decisions)
-    for _ in range(max_rounds):
+    # An upper bound on the rounds, from the manifest (one small row per step).
+    longest = steps.agg(F.max("poll_rank")).first()[0] or 0
+    for _ in range(int(longest) + 1):
         prev = first_prev.unionByName(_shifted(decisions, steps))
         nxt, gate = decide(rows, prev, steps, policy)
         nxt = cut_lineage(restore_stored(nxt))

@@ -489,8 +489,19 @@ def distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
     return T.distinct_messages(job(spark, folder).inputs.messages)
 
 
-def purge_log(spark: SparkSession, folder: str) -> DataFrame:
-    return T.distinct_messages(job(spark, folder).inputs.messages)
+def purge_log(spark: SparkSession, folder: str, dry_run: bool = True, output: str | None = None) -> DataFrame:
+    """The deletion plan for one local day; without ``dry_run`` the purged log is written.
+
+    The purged log goes to ``output`` (a new folder; by default one inside the
+    session's checkpoint folder), never over the input table.
+    """
+    msgs = job(spark, folder).inputs.messages
+    plan = T.distinct_messages(msgs)
+    if not dry_run:
+        from .poll import new_work_folder
+
+        T.write_purged_log(msgs, plan, output or f"{new_work_folder(spark, 'purge')}/chat_messages")
+    return plan
 
 
 def purge_summary(spark: SparkSession, folder: str) -> DataFrame:

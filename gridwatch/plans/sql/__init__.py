@@ -1,6 +1,7 @@
 """Reference SQL for the reports, over views named after the input tables.
 
-Each ``<report>.sql`` file holds what follows the shared common table
+Each ``<report>.sql`` file, named for the report in ``plans.reports`` it
+states, holds what follows the shared common table
 expressions in ``common.sql``; together they form one DuckDB statement that
 states what the report returns.  Tests run them and compare with the Spark
 jobs.  Three shorthands are expanded when the text is loaded, because they

@@ -7,16 +7,20 @@ see neither other rows of the poll (needed for the catch-up gate) nor rows
 that vanished (needed for removals), so each micro-batch runs the batch
 operators over the polls it brought.
 
-Exactly-once output: every micro-batch writes its tables under a folder named
-by the batch id and then commits a new version of a ``VersionedStore`` whose
-``progress`` table lists the batch ids it covers.  A batch that was already
-committed is skipped when Spark replays it after a restart; a batch that died
-before its commit is recomputed and its folders overwritten.  Readers only take
-batch folders listed in the latest committed version.
+Exactly-once output: every attempt at a micro-batch writes its tables under
+fresh folders named by the batch id and an attempt token, then commits a new
+version of a ``VersionedStore`` whose ``progress`` table lists the batch ids
+and the attempt that covers each.  A batch that was already committed is
+skipped when Spark replays it after a restart; a batch that died before its
+commit is recomputed into new folders, and the dead attempt's files are simply
+never read.  Nothing is overwritten or deleted.  Readers only take the attempt
+folders listed in the latest committed version.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +41,7 @@ META_SCHEMA = (
     "feed_id bigint, recorded_source string, meta_initialized boolean, meta_canonical boolean, "
     "last_polled_at timestamp"
 )
-PROGRESS_SCHEMA = "batch_id bigint"
+PROGRESS_SCHEMA = "batch_id bigint, attempt string"
 SEEN_SCHEMA = "poll_id bigint, feed_id bigint, polled_at timestamp, received_at timestamp, status string"
 DECISION_COLUMNS = ["feed_id", "poll_id", "row_key", "signature", "action"]
 
@@ -56,12 +60,17 @@ def manifest_stream(spark: SparkSession, manifest_path: str, max_files: int | No
 
 
 class _Progress:
-    """Committed versions of one streaming job: its tables and the batches they cover."""
+    """Committed versions of one streaming job: its tables and the batches they cover.
+
+    ``attempt`` names this process's attempt at the batch being handled; each
+    ``_Progress`` object is used for one micro-batch call at most.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = VersionedStore(spark, f"{self.root}/versions")
+        self.attempt = uuid.uuid4().hex[:12]
 
     def batches(self) -> DataFrame | None:
         return self.store.read("progress", PROGRESS_SCHEMA)
@@ -70,15 +79,16 @@ class _Progress:
         b = self.batches()
         return b is not None and b.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def batch_folder(self, kind: str, batch_id: int) -> str:
-        return f"{self.root}/{kind}/batch={batch_id}"
+    def batch_folder(self, kind: str, batch_id: int, attempt: str | None = None) -> str:
+        return f"{self.root}/{kind}/batch={batch_id}/attempt={attempt or self.attempt}"
 
     def read_batches(self, kind: str, schema: str | None = None) -> DataFrame | None:
         b = self.batches()
         if b is None:
             return None
-        ids = sorted(r.batch_id for r in b.collect())
-        paths = [self.batch_folder(kind, i) for i in ids]
+        # One small row per committed micro-batch: the list of folders to read.
+        done = sorted((r.batch_id, r.attempt) for r in b.collect())
+        paths = [self.batch_folder(kind, i, a) for i, a in done]
         reader = self.spark.read
         if schema:
             reader = reader.schema(schema)
@@ -86,7 +96,7 @@ class _Progress:
 
     def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
         prior = self.batches()
-        me = self.spark.createDataFrame([(int(batch_id),)], PROGRESS_SCHEMA)
+        me = self.spark.createDataFrame([(int(batch_id), self.attempt)], PROGRESS_SCHEMA)
         progress = me if prior is None else prior.unionByName(me)
         self.store.commit({**tables, "progress": progress})
 
@@ -125,7 +135,7 @@ def _apply_batch(spark: SparkSession, inputs_folder: str, progress: _Progress, c
 
     arrived = _arrivals(batch, seen_before, meta)
     arrived_path = progress.batch_folder("arrivals", batch_id)
-    arrived.write.mode("overwrite").parquet(arrived_path)
+    arrived.write.mode("errorifexists").parquet(arrived_path)
     arrived = spark.read.parquet(arrived_path)
     accepted = arrived.filter(F.col("status") == "processed").drop("status")
 
@@ -143,7 +153,7 @@ def _apply_batch(spark: SparkSession, inputs_folder: str, progress: _Progress, c
         .otherwise(F.col("action"))
         .alias("action"),
     )
-    decisions.write.mode("overwrite").parquet(progress.batch_folder("decisions", batch_id))
+    decisions.write.mode("errorifexists").parquet(progress.batch_folder("decisions", batch_id))
 
     last = run.steps.filter(F.col("next_poll_id").isNull()).select("feed_id", "poll_id")
     stored = run.decisions.join(last, ["feed_id", "poll_id"]).select(
@@ -189,10 +199,10 @@ def watch_snapshots(
     """
     configure(spark)
     config = config or WatchConfig()
-    progress = _Progress(spark, work)
     stream = manifest_stream(spark, manifest_glob(inputs_folder), max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        progress = _Progress(batch.sparkSession, work)
         _apply_batch(batch.sparkSession, inputs_folder, progress, config, batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work}/checkpoint")
@@ -225,12 +235,12 @@ def _ingest_batch(spark: SparkSession, inputs_folder: str, progress: _Progress,
     if seen_before is not None:
         polls = polls.join(seen_before, "poll_id", "left_anti")
     polls_path = progress.batch_folder("polls", batch_id)
-    polls.write.mode("overwrite").parquet(polls_path)
+    polls.write.mode("errorifexists").parquet(polls_path)
     polls = spark.read.parquet(polls_path)
     inputs = Inputs(spark, inputs_folder)
     inputs._cache["sheet_polls"] = polls
     result = I.ingest_polls(inputs)
-    result.records.write.mode("overwrite").partitionBy("feed_id").parquet(progress.batch_folder("records", batch_id))
+    result.records.write.mode("errorifexists").partitionBy("feed_id").parquet(progress.batch_folder("records", batch_id))
     seen_now = polls.select("poll_id")
     seen = seen_now if seen_before is None else seen_before.unionByName(seen_now)
     orphans = (
@@ -252,11 +262,10 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Start continuous ingest: records of each poll are appended once when its manifest row lands."""
     configure(spark)
-    progress = _Progress(spark, work)
     stream = manifest_stream(spark, manifest_glob(inputs_folder), max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _ingest_batch(batch.sparkSession, inputs_folder, progress, batch, batch_id)
+        _ingest_batch(batch.sparkSession, inputs_folder, _Progress(batch.sparkSession, work), batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 seconds")

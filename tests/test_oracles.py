@@ -5,7 +5,7 @@ from conftest import data_dir
 from oracle import diff, duck_rows, spark_rows
 
 from gridwatch.plans import reports
-from gridwatch.sql import oracle_queries
+from gridwatch.plans.sql import oracle_queries
 
 SQL = oracle_queries()
 
