@@ -287,13 +287,17 @@ def run_steps(
     decisions = restore_stored(decisions)
     if send_log is None:
         return StepRun(steps, prev, decisions, gate)
+    # An upper bound on the rounds, from the manifest (one small row per step).
+    # With one step per feed the first pass is already exact: a failure only
+    # changes what is stored, which no later step of this run reads.
+    longest = int(steps.agg(F.max("poll_rank")).first()[0] or 0)
+    if longest <= 1:
+        return StepRun(steps, prev, decisions, gate)
 
     from ..session import cut_lineage
 
     decisions = cut_lineage(decisions)
-    # An upper bound on the rounds, from the manifest (one small row per step).
-    longest = steps.agg(F.max("poll_rank")).first()[0] or 0
-    for _ in range(int(longest) + 1):
+    for _ in range(longest):
         prev = first_prev.unionByName(_shifted(decisions, steps))
         nxt, gate = decide(rows, prev, steps, policy)
         nxt = cut_lineage(restore_stored(nxt))
