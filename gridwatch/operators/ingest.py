@@ -8,9 +8,10 @@ becomes a record keyed by ``title:row``.
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean, has_content, strip_ws, title_key
@@ -103,7 +104,6 @@ def month_aliases(months: DataFrame) -> DataFrame:
     """One row per lower-cased month title: (title_key, month_no, short_name, kind).
 
     kind 0 is a full name, 1 a short name; a title that is both counts as full.
-    The table has a fixed 24 rows, so it is always safe to broadcast.
     """
     full = months.select(
         F.lower("full_name").alias("title_key"), "month_no", "short_name", F.lit(0).alias("kind")
@@ -119,13 +119,62 @@ def month_aliases(months: DataFrame) -> DataFrame:
     )
 
 
+# A month table up to this many rows is compiled into a map literal; a larger
+# one is joined instead.
+MAX_LOOKUP_ROWS = 1000
+_LOOKUPS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def month_lookup(months: DataFrame) -> Column | None:
+    """Map from lower-cased month title to struct(month_no, short_name, kind), or None if too large.
+
+    The month dimension is a fixed handful of rows, so it is read once and
+    compiled into a literal map: looking a title up is then a projection, with
+    no join and no shuffle.  The size is checked before anything is collected.
+    """
+    if months in _LOOKUPS:
+        return _LOOKUPS[months]
+    rows = months.select("month_no", "full_name", "short_name").limit(MAX_LOOKUP_ROWS + 1).collect()
+    lookup = None
+    if len(rows) <= MAX_LOOKUP_ROWS:
+        best: dict[str, tuple[int, int, str]] = {}
+        for r in rows:
+            for kind, name in ((0, r.full_name), (1, r.short_name)):
+                if name is None or r.month_no is None:
+                    continue
+                cand = (kind, int(r.month_no), r.short_name)
+                key = name.lower()
+                if key not in best or cand < best[key]:
+                    best[key] = cand
+        entries = []
+        for key, (kind, month_no, short) in sorted(best.items()):
+            entries += [
+                F.lit(key),
+                F.struct(
+                    F.lit(month_no).cast("bigint").alias("month_no"),
+                    F.lit(short).cast("string").alias("short_name"),
+                    F.lit(kind).alias("kind"),
+                ),
+            ]
+        if entries:
+            lookup = F.create_map(*entries)
+    _LOOKUPS[months] = lookup
+    return lookup
+
+
 def with_canonical_title(df: DataFrame, months: DataFrame, name_col: str = "sheet_name") -> DataFrame:
     """Add ``canonical_title`` and ``month_no`` for a tab-title column.
 
     A month title in either spelling (any case and spacing) maps to the month's
     short name; any other title keeps its case and inner spacing, stripped.
     """
-    aliases = F.broadcast(month_aliases(months).select("title_key", "month_no", "short_name"))
+    lookup = month_lookup(months)
+    if lookup is not None:
+        hit = F.try_element_at(lookup, title_key(name_col))
+        return df.withColumn("month_no", hit["month_no"]).withColumn(
+            "canonical_title", F.coalesce(hit["short_name"], strip_ws(F.col(name_col)))
+        )
+    aliases = month_aliases(months).select("title_key", "month_no", "short_name")
     joined = df.withColumn("_tkey", title_key(name_col)).join(
         aliases.withColumnRenamed("title_key", "_tkey"), "_tkey", "left"
     )
@@ -199,8 +248,13 @@ def select_month_sheets(polls: DataFrame, tabs: DataFrame, bindings: DataFrame,
     """
     named = _selector_mode(bindings).filter(F.col("mode") != "month").select("feed_id")
     t = _polled_tabs(polls, tabs).join(named, "feed_id", "left_anti")
-    aliases = F.broadcast(month_aliases(months))
-    t = t.withColumn("title_key", title_key("sheet_name")).join(aliases.drop("short_name"), "title_key", "left")
+    lookup = month_lookup(months)
+    if lookup is not None:
+        hit = F.try_element_at(lookup, title_key("sheet_name"))
+        t = t.withColumn("month_no", hit["month_no"]).withColumn("kind", hit["kind"])
+    else:
+        aliases = month_aliases(months).drop("short_name")
+        t = t.withColumn("title_key", title_key("sheet_name")).join(aliases, "title_key", "left")
 
     per_month = (
         t.filter(F.col("month_no").isNotNull())

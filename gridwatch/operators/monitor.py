@@ -216,3 +216,91 @@ def pending_notices(outbox: DataFrame, send_log: DataFrame) -> DataFrame:
         F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
         "last_error",
     )
+
+
+def notice_latency(decisions: DataFrame, send_log: DataFrame) -> DataFrame:
+    """Per delivery run of a row's command: when it was first decided and when it got through.
+
+    ``decisions`` are replayed decisions with real outcomes (feed_id, poll_id,
+    poll_rank, polled_at, row_key, signature and ``act`` of 'sent' or
+    'send_failed').  A run starts at a send and continues while the previous
+    poll of the feed failed to send the same command for the same row; it ends
+    at its first 'sent' (or is still open).  The window is per (feed, row):
+    that row's sends only.
+    """
+    w = Window.partitionBy("feed_id", "row_key").orderBy("poll_rank")
+    sends = decisions.filter(F.col("act").isin("sent", "send_failed"))
+    cont = (
+        (F.lag("act").over(w) == "send_failed")
+        & (F.lag("signature").over(w) == F.col("signature"))
+        & (F.lag("poll_rank").over(w) == F.col("poll_rank") - 1)
+    )
+    runs = sends.withColumn("_start", F.when(F.coalesce(cont, F.lit(False)), 0).otherwise(1)).withColumn(
+        "run", F.sum("_start").over(w)
+    )
+    per_run = runs.groupBy("feed_id", "row_key", "run").agg(
+        F.min(F.struct("poll_rank", "poll_id", "polled_at", "signature")).alias("first"),
+        F.min(F.when(F.col("act") == "sent", F.struct("poll_rank", "poll_id"))).alias("done"),
+        F.count(F.lit(1)).alias("polls_tried"),
+    )
+    delivered = (
+        send_log.filter(F.coalesce("ok", F.lit(False)))
+        .groupBy("poll_id", "row_key")
+        .agg(F.min("attempted_at").alias("delivered_at"))
+    )
+    out = per_run.select(
+        "feed_id",
+        "row_key",
+        F.col("first.signature").alias("signature"),
+        F.col("first.poll_id").alias("first_poll_id"),
+        F.col("done.poll_id").alias("delivered_poll_id"),
+        F.col("first.polled_at").alias("detected_at"),
+        F.col("polls_tried").cast("bigint").alias("polls_tried"),
+    ).join(
+        delivered.withColumnRenamed("poll_id", "delivered_poll_id"), ["delivered_poll_id", "row_key"], "left"
+    )
+    latency = F.when(
+        F.col("delivered_at").isNotNull(),
+        (F.unix_micros("delivered_at") - F.unix_micros("detected_at")) / F.lit(1_000_000.0),
+    )
+    return out.select(
+        "feed_id", "row_key", "signature", "first_poll_id", "delivered_poll_id", "polls_tried",
+        "detected_at", "delivered_at", latency.alias("latency_seconds"),
+    )
+
+
+def command_churn(
+    rows: DataFrame, sequence: DataFrame, min_changes: int = 3, tz: str = "Europe/Moscow"
+) -> DataFrame:
+    """Rows whose command changed at least ``min_changes`` times within one local day.
+
+    A change is a complete poll (after the feed's first) whose signature for the
+    row differs from the row's signature in the feed's previous complete poll,
+    a missing or blank row counting as the empty command.  Each poll's rows are
+    compared with the previous poll's rows re-keyed onto the next poll: one
+    full outer join on (feed, poll, row), no window over a feed's history.
+    """
+    from .retention import local_day
+
+    seq = sequence.select("feed_id", "poll_id", "polled_at", "poll_rank", "next_poll_id")
+    cur = rows.select("feed_id", "poll_id", "row_key", F.col("signature").alias("now"))
+    prev = (
+        rows.select("feed_id", "poll_id", "row_key", F.col("signature").alias("before"))
+        .join(seq.select("feed_id", "poll_id", "next_poll_id"), ["feed_id", "poll_id"])
+        .filter(F.col("next_poll_id").isNotNull())
+        .select("feed_id", F.col("next_poll_id").alias("poll_id"), "row_key", "before")
+    )
+    pairs = cur.join(prev, ["feed_id", "poll_id", "row_key"], "full").join(
+        seq.filter(F.col("poll_rank") > 1).select("feed_id", "poll_id", "polled_at"), ["feed_id", "poll_id"]
+    )
+    changes = pairs.filter(F.coalesce("now", F.lit("")) != F.coalesce("before", F.lit("")))
+    return (
+        changes.withColumn("day", local_day(F.unix_millis("polled_at"), tz))
+        .groupBy("feed_id", "row_key", "day")
+        .agg(
+            F.count(F.lit(1)).alias("changes"),
+            F.count_distinct(F.coalesce("now", F.lit(""))).alias("distinct_commands"),
+        )
+        .filter(F.col("changes") >= int(min_changes))
+        .select("feed_id", "row_key", "day", F.col("changes").cast("bigint"), F.col("distinct_commands").cast("bigint"))
+    )

@@ -112,11 +112,15 @@ def notice_id(feed: str = "feed_id", poll: str = "poll_id", key: str = "row_key"
     return F.substring(F.sha2(parts, 256), 1, 32)
 
 
+MAX_BROADCAST_LABELS = 100_000
+
+
 def resolve_commands(commands: DataFrame, vocab: DataFrame) -> DataFrame:
     """Look each distinct command up in the vocabulary by its lookup key.
 
     The vocabulary is a small fixed list of labels; after reducing it to one
-    label per key it is joined by broadcast.
+    label per key it is broadcast, once its size is checked; a vocabulary
+    beyond ``MAX_BROADCAST_LABELS`` rows is joined by shuffle instead.
     """
     labels = (
         vocab.withColumn("lookup", lookup_key("label"))
@@ -125,6 +129,7 @@ def resolve_commands(commands: DataFrame, vocab: DataFrame) -> DataFrame:
         .select("lookup", "v.label_id", "v.label")
     )
     distinct = commands.select("command").distinct().withColumn("lookup", lookup_key("command"))
-    return distinct.join(F.broadcast(labels), "lookup", "left").select(
+    small = vocab.limit(MAX_BROADCAST_LABELS + 1).count() <= MAX_BROADCAST_LABELS
+    return distinct.join(F.broadcast(labels) if small else labels, "lookup", "left").select(
         "command", "label_id", "label", F.coalesce("label", "command").alias("canonical")
     )

@@ -444,6 +444,19 @@ def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def notice_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay from the poll that first decided a notice to its first successful delivery."""
+    j = job(spark, folder)
+    d = j.history_delivered.decisions.withColumn("act", delivered_action())
+    return M.notice_latency(d, j.inputs.send_log)
+
+
+def command_churn(spark: SparkSession, folder: str, min_changes: int = 3) -> DataFrame:
+    """Rows whose watched command changed at least ``min_changes`` times within one local day."""
+    j = job(spark, folder)
+    return M.command_churn(j.signed, j.sequence, min_changes)
+
+
 # ---------------------------------------------------------------- timing
 
 

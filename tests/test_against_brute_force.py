@@ -176,3 +176,69 @@ def test_retry_outcomes_follow_the_replay(spark, scale):
                 want[(feed, poll, key)] = (nxt[1] if nxt else None, (nxt[2] == "sent") if nxt else None)
     got = {(r.feed_id, r.poll_id, r.row_key): (r.retried_poll_id, r.recovered) for r in reports.retry_outcomes(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_notice_latency_follows_the_retries(spark, scale):
+    folder = data_dir(scale)
+    j = job(spark, folder)
+    seq = {r.poll_id: r for r in C.all_sequence(j.inputs.polls).collect()}
+    ok_at = {}
+    for r in j.inputs.send_log.collect():
+        if r.ok:
+            k = (r.poll_id, r.row_key)
+            ok_at[k] = min(ok_at.get(k, r.attempted_at), r.attempted_at)
+    per_key = defaultdict(list)
+    for r in reports.replay_with_failures(spark, folder).collect():
+        if r.action in ("sent", "send_failed"):
+            per_key[(r.feed_id, r.row_key)].append((seq[r.poll_id].poll_rank, r.poll_id, r.signature, r.action))
+    want = {}
+    for (feed, key), events in per_key.items():
+        events.sort()
+        run = None
+        for i, (rank, poll, sig, action) in enumerate(events):
+            prev = events[i - 1] if i else None
+            if not (prev and prev[3] == "send_failed" and prev[2] == sig and prev[0] == rank - 1):
+                run = {"first": poll, "sig": sig, "done": None, "tried": 0}
+                want[(feed, key, poll)] = run
+            run["tried"] += 1
+            if action == "sent" and run["done"] is None:
+                run["done"] = poll
+    got = {(r.feed_id, r.row_key, r.first_poll_id): r for r in reports.notice_latency(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, run in want.items():
+        r = got[k]
+        assert (r.signature, r.delivered_poll_id, r.polls_tried) == (run["sig"], run["done"], run["tried"])
+        delivered = ok_at.get((run["done"], k[1])) if run["done"] is not None else None
+        assert r.delivered_at == delivered
+        if delivered is not None:
+            assert r.latency_seconds == pytest.approx((delivered - seq[run["first"]].polled_at).total_seconds())
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("min_changes", [1, 3])
+def test_command_churn_counts_changes_per_local_day(spark, scale, min_changes):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    folder = data_dir(scale)
+    j = job(spark, folder)
+    seq = sorted(C.all_sequence(j.inputs.polls).collect(), key=lambda r: (r.feed_id, r.poll_rank))
+    snap = defaultdict(dict)
+    for r in j.signed.select("feed_id", "poll_id", "row_key", "signature").collect():
+        snap[(r.feed_id, r.poll_id)][r.row_key] = r.signature
+    counts = defaultdict(list)
+    for prev, cur in zip(seq, seq[1:]):
+        if prev.feed_id != cur.feed_id:
+            continue
+        a, b = snap[(prev.feed_id, prev.poll_id)], snap[(cur.feed_id, cur.poll_id)]
+        day = cur.polled_at.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo("Europe/Moscow")).date()
+        for key in set(a) | set(b):
+            if a.get(key, "") != b.get(key, ""):
+                counts[(cur.feed_id, key, day)].append(b.get(key, ""))
+    want = {k: (len(v), len(set(v))) for k, v in counts.items() if len(v) >= min_changes}
+    got = {
+        (r.feed_id, r.row_key, r.day): (r.changes, r.distinct_commands)
+        for r in reports.command_churn(spark, folder, min_changes).collect()
+    }
+    assert got == want
