@@ -102,12 +102,22 @@ def throttle_alerts(events: DataFrame, interval_seconds: float = 600) -> DataFra
     """Emit an event when at least ``interval`` has passed since the last emitted one.
 
     The interval restarts at each emission, not at each event, so the rule is a
-    sequential scan per feed; it runs as a grouped pandas function over the
-    feed's idle events (one small row per poll), never over grid rows.
+    sequential scan.  But an event that follows the one before it by at least
+    the interval is always emitted, whatever came earlier, so a feed's events
+    split there into independent segments.  A running window numbers the
+    segments (a sorted, spillable pass, nothing gathered in memory), and the
+    scan runs as a grouped pandas function per segment: a run of events less
+    than one interval apart, one small row per event.
     """
     interval_us = int(round(interval_seconds * 1_000_000))
     prepared = events.select("feed_id", "poll_id", "polled_at", F.unix_micros("polled_at").alias("t"))
-    return prepared.groupBy("feed_id").applyInPandas(_throttle_group(interval_us), THROTTLE_SCHEMA)
+    if interval_us <= 0:
+        return prepared.filter(F.lit(False)).select("feed_id", "poll_id", "polled_at")  # interval 0 emits nothing
+    w = Window.partitionBy("feed_id").orderBy("t", "poll_id")
+    gap = F.col("t") - F.lag("t").over(w)
+    starts = F.when(gap.isNull() | (gap >= F.lit(interval_us)), 1).otherwise(0)
+    segmented = prepared.withColumn("segment", F.sum(starts).over(w))
+    return segmented.groupBy("feed_id", "segment").applyInPandas(_throttle_group(interval_us), THROTTLE_SCHEMA)
 
 
 def poll_gaps(polls: DataFrame, threshold_seconds: int = 6 * 3600) -> DataFrame:
