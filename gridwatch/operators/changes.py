@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.presets import ChangePolicy
 from ..functions.text import clean, nfkc, signature_pair
-from .ingest import complete_polls, row_key, with_canonical_title
+from .ingest import row_key, with_canonical_title
 
 ROW_KEY = ["feed_id", "poll_id", "row_key"]
 STATE_COLUMNS = ["feed_id", "row_key", "sheet_name", "row_number", "command", "sheet_order", "last_seen_at"]
@@ -328,7 +328,3 @@ def all_sequence(polls: DataFrame) -> DataFrame:
     from .ingest import poll_sequence
 
     return poll_sequence(polls).select("feed_id", "poll_id", "polled_at", "source_id", "poll_rank", "next_poll_id")
-
-
-def distinct_polls(polls: DataFrame) -> DataFrame:
-    return complete_polls(polls)

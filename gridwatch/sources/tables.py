@@ -57,6 +57,12 @@ class Inputs:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def with_table(self, name: str, df: DataFrame) -> "Inputs":
+        """The same folder with one table replaced, e.g. the manifest rows of one micro-batch."""
+        out = Inputs(self.spark, self.folder, dict(self._cache))
+        out._cache[name] = df
+        return out
+
     @property
     def polls(self) -> DataFrame:
         return self.table("sheet_polls")

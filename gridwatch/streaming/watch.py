@@ -139,9 +139,7 @@ def _apply_batch(spark: SparkSession, inputs_folder: str, progress: _Progress, c
     arrived = spark.read.parquet(arrived_path)
     accepted = arrived.filter(F.col("status") == "processed").drop("status")
 
-    inputs = Inputs(spark, inputs_folder)
-    inputs._cache["sheet_polls"] = accepted
-    job = WatchJob(inputs, config)
+    job = WatchJob(base.with_table("sheet_polls", accepted), config)
     sequence = C.all_sequence(accepted)
     start = C.prepared_state(state, meta, base.months)
     run = C.run_steps(job.signed, sequence, start, meta, config.policy, send_log=base.send_log)
@@ -237,9 +235,7 @@ def _ingest_batch(spark: SparkSession, inputs_folder: str, progress: _Progress,
     polls_path = progress.batch_folder("polls", batch_id)
     polls.write.mode("errorifexists").parquet(polls_path)
     polls = spark.read.parquet(polls_path)
-    inputs = Inputs(spark, inputs_folder)
-    inputs._cache["sheet_polls"] = polls
-    result = I.ingest_polls(inputs)
+    result = I.ingest_polls(Inputs(spark, inputs_folder).with_table("sheet_polls", polls))
     result.records.write.mode("errorifexists").partitionBy("feed_id").parquet(progress.batch_folder("records", batch_id))
     seen_now = polls.select("poll_id")
     seen = seen_now if seen_before is None else seen_before.unionByName(seen_now)
