@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
+from collections import defaultdict
 
 from pyspark.sql import SparkSession
 
+from gridwatch.functions.presets import ChangePolicy
+
 from gridwatch.functions.text import py_clean
 from gridwatch.sources.tables import SCHEMAS
 
@@ -71,3 +75,56 @@ def send_log(spark: SparkSession, failures: list[tuple[int, str]], feed_id: int
         for attempt in (1, 2):
             rows.append((poll_id, feed_id, key, attempt, False, "timeout", BASE_TIME + dt.timedelta(minutes=poll_id)))
     return spark.createDataFrame(rows, SCHEMAS["send_log"])
+
+
+def nfkc(s):
+    return unicodedata.normalize("NFKC", s)
+
+
+def simulate(steps, rows, start, failed, policy=ChangePolicy()):
+    """The decision table applied poll after poll, one feed at a time."""
+    by_step = defaultdict(list)
+    for r in rows:
+        by_step[(r.feed_id, r.poll_id)].append(r)
+    out = {}
+    per_feed = defaultdict(list)
+    for s in steps:
+        per_feed[s.feed_id].append(s)
+    for feed, feed_steps in per_feed.items():
+        stored = None
+        for s in sorted(feed_steps, key=lambda s: s.poll_rank):
+            if s.rebind:
+                prev = {}
+            elif s.poll_rank == 1:
+                prev = dict(start.get(feed, {}))
+            else:
+                prev = stored
+            mine = by_step[(feed, s.poll_id)]
+            missing = {r.row_key for r in mine if prev.get(r.row_key) in (None, "")}
+            anomalies = len(missing) if s.initialized else 0
+            gate = s.initialized and policy.catchup_threshold > 0 and anomalies > policy.catchup_threshold
+            gate = gate and not policy.every_poll
+            stored = {}
+            for r in mine:
+                before = prev.get(r.row_key)
+                same = before is not None and r.signature in (before, nfkc(py_clean(before)))
+                if not s.initialized and not policy.bootstrap_send:
+                    action = "bootstrap"
+                elif same and not policy.every_poll:
+                    action = "unchanged"
+                elif gate and r.row_key in missing:
+                    action = "catchup"
+                else:
+                    action = "send"
+                if action == "send":
+                    action = "send_failed" if (s.poll_id, r.row_key) in failed else "sent"
+                stored[r.row_key] = (before or "") if action == "send_failed" else r.signature
+                out[(feed, s.poll_id, r.row_key)] = action
+    return out
+
+
+def failed_pairs(send_log_rows):
+    ok = defaultdict(bool)
+    for r in send_log_rows:
+        ok[(r.poll_id, r.row_key)] |= bool(r.ok)
+    return {k for k, v in ok.items() if not v}
