@@ -341,7 +341,8 @@ def state_as_of(spark: SparkSession, folder: str, at: str = "2026-03-01 00:00:00
 def state_size_history(spark: SparkSession, folder: str) -> DataFrame:
     j = job(spark, folder)
     seq = j.sequence.select("feed_id", "poll_id", "polled_at", "poll_rank", "next_poll_id")
-    after = j.actionable.select("feed_id", "poll_id", "row_key").distinct()
+    # The signed rows are written once per job, so both uses below read them instead of running ingest twice.
+    after = j.signed.select("feed_id", "poll_id", "row_key").distinct()
     first = seq.filter(F.col("poll_rank") == 1).select("feed_id", "poll_id")
     before = j.inputs.state.select("feed_id", "row_key").distinct().join(first, "feed_id").unionByName(
         after.join(seq.select("feed_id", "poll_id", "next_poll_id"), ["feed_id", "poll_id"])
