@@ -112,3 +112,26 @@ def test_stream_ingest_equals_batch_ingest(spark):
         )
 
     assert rows(W.ingested_records(spark, work)) == rows(reports.ingest_polls(spark, folder))
+
+
+def test_sinks_write_what_the_reports_return(spark):
+    from gridwatch.operators import ingest as I
+    from gridwatch.operators import render as R
+    from gridwatch.sources.tables import Inputs
+
+    folder = data_dir("odd")
+    work = poll.new_work_folder(spark, "test-sinks")
+    inputs = Inputs(spark, folder)
+    result = I.ingest_polls(inputs)
+    I.write_records(result, f"{work}/records", f"{work}/quarantine")
+    assert spark.read.parquet(f"{work}/records").count() == result.records.count()
+    assert spark.read.parquet(f"{work}/quarantine").count() == result.quarantine.count()
+
+    check = I.poll_manifest_check(inputs.polls, inputs.tabs, inputs.cells)
+    I.write_incomplete_polls(check, f"{work}/incomplete")
+    written = spark.read.parquet(f"{work}/incomplete")
+    assert written.count() == check.filter(F.col("status") == "incomplete").count()
+
+    flags = R.quarantine_records(result.records, "Бухгалтеру в чат")
+    R.write_quarantine(flags, f"{work}/rejected")
+    assert spark.read.parquet(f"{work}/rejected").count() == flags.filter(F.col("error").isNotNull()).count()
