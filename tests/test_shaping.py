@@ -282,3 +282,14 @@ def test_local_day_follows_the_zone(spark):
     df = spark.createDataFrame([(1777323600000,), (1777323599999,)], "ts_ms bigint")
     got = [r.d for r in df.select(T.local_day("ts_ms", "Europe/Moscow").alias("d")).collect()]
     assert got == [dt.date(2026, 4, 28), dt.date(2026, 4, 27)]
+
+
+def test_csv_export_folders_accept_file_uris():
+    from gridwatch.sources.csv_exports import local_path, tab_file
+
+    assert local_path("file:/shared/exports") == "/shared/exports"
+    assert local_path("file:///shared/exports") == "/shared/exports"
+    assert local_path("/shared/exports") == "/shared/exports"
+    assert tab_file("file:/x", 1, 2, 3) == "/x/feed_id=1/poll_id=2/sheet_id=3.csv"
+    with pytest.raises(ValueError):
+        local_path("s3://bucket/exports")
