@@ -34,8 +34,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only when
-    neither is set, as in a local test session, a folder under the system
-    temporary directory is chosen and registered.
+    neither is set and the session runs in local mode, as in tests, a folder
+    under the system temporary directory is chosen and registered; on a cluster
+    a machine-local folder would not survive the loss of an executor, so an
+    unset checkpoint folder is an error there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -43,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current.isDefined():
         return current.get()
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage that every executor shares")
         configured = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"gridwatch-checkpoints-{uuid.uuid4().hex[:8]}")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
