@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, over views named after the input tables.
+"""SQL statements that state what the reports return, over views named after the input tables.
 
 Each ``<report>.sql`` file, named for the report in ``plans.reports`` it
 states, holds what follows the shared common table
