@@ -1,4 +1,4 @@
-"""Run the reference SQL in DuckDB and compare it with a Spark report."""
+"""Run a report's SQL statement in DuckDB and compare its rows with the Spark report."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against plain-Python versions on the small tables."""
+"""Reports without an SQL statement, checked against plain-Python versions on the small tables."""
 
 from collections import defaultdict
 

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns exactly what the SQL returns."""
+"""Every report with an SQL statement of its result returns exactly what the SQL returns."""
 
 import pytest
 from conftest import data_dir
