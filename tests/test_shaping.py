@@ -240,6 +240,7 @@ def test_idle_hints_are_spaced_from_the_last_emission(spark):
 # ---------------------------------------------------------------- purge days
 
 MSG = "chat_id bigint, seq bigint, ts_ms bigint, body struct<mid: string, text: string>, sender struct<user_id: bigint, is_bot: boolean>"
+# A made-up notice text for the tests, with the client, date and invoice-number labels.
 NOTICE = "<b>Клиент: </b>ЭС\n<b>Дата: </b>28.03.2026\n<b>Номер счета: </b>123"
 
 
