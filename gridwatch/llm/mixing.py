@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gridwatch.llm.positions import CELLS, running_total, source_key
-from gridwatch.llm.texts import WORD, read_corpus
+from gridwatch.llm.texts import SPACE, n_words, read_corpus
 from gridwatch.session import materialize
 
 #: Sources in code point order take these weights in turn.
@@ -111,7 +111,7 @@ def _place_columns() -> list[Column]:
     shuffled = F.xxhash64(F.lit(SEED), "doc_id", "text")
     return [
         source_key(F.col("source")).alias("_source"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+        n_words(F.col("text")).alias("size"),
         shuffled.alias("_shuffled"),
         F.pmod(F.xxhash64(shuffled), F.lit(CELLS)).cast("int").alias("_cell"),
     ]
@@ -180,7 +180,7 @@ def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
         .withColumn("_words", F.when(F.col("_use") < F.col("_end.round"), F.col("size")).otherwise(in_last_round))
         .where("_words > 0")
     )
-    spaced_words = F.regexp_extract_all("_row.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    spaced_words = F.split("_row.text", f"(?<!{SPACE}|^)(?={SPACE})")  # each word with the white space before it
     begun = F.array_join(F.slice(spaced_words, F.lit(1), F.col("_words").cast("int")), "")
     cut = {"text": begun, "n_chars": F.char_length(begun).cast("bigint")}
     whole = F.col("_words") == F.col("size")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: The white space that separates words in every operator here; Python's ``bytes.split()`` splits at the same bytes.
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = bytes.maketrans(UPPER.encode(), UPPER.lower().encode())
 
@@ -18,6 +18,11 @@ def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> Da
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def n_words(text: Column) -> Column:
+    """How many words a text has; null has none."""
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), "")).cast("bigint")
+
+
 def fold_of(key: Column, folds: int) -> Column:
     """The fold 0 to ``folds`` - 1 of a row: the CRC-32 of its key as text, modulo ``folds``; null for a null key."""
     return F.crc32(key.cast("string").cast("binary")) % folds
