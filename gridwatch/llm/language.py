@@ -45,17 +45,17 @@ def _text_vectors():
 
     def compute(texts):
         lowered = [(text or "").lower() for text in texts]
-        joined = "  ".join(lowered) + "  "
+        joined = "".join(f" {text} " for text in lowered)
         found = [ord(char) for char in set(joined) if char.isalpha()]
         code = np.zeros(max(map(ord, joined)) + 1, np.int64)
         code[found] = np.arange(1, len(found) + 1)
         vector_of = np.array([0, *(1 + char % (LETTER_VECTORS - 1) for char in found)])
         chars = code[np.frombuffer(joined.encode("utf-32-le", "replace"), "<u4")]
         first, second, third = chars[:-2], chars[1:-1], chars[2:]
-        # Two signs in a row separate texts and words; no run reaches across them.
+        # Texts meet at two signs in a row, and no run reaches across such a place; a run belongs to its middle's text.
         inside = ~(((first == 0) & (second == 0)) | ((second == 0) & (third == 0)))
         runs = ((first * (len(found) + 1) + second) * (len(found) + 1) + third)[inside]
-        owner = np.repeat(np.arange(len(texts)), [len(text) + 2 for text in lowered])[:-2][inside]
+        owner = np.repeat(np.arange(len(texts)), [len(text) + 2 for text in lowered])[1:-1][inside]
         kinds, kind = np.unique(runs, return_inverse=True)
         size = len(found) + 1
         parts = (kinds // size // size, kinds // size % size, kinds % size)
@@ -66,7 +66,8 @@ def _text_vectors():
             for vectors, part in zip(turned, parts, strict=True):
                 bound *= vectors[vector_of[part[at : at + 8192]]]
             sums += counts[:, at : at + 8192].astype(np.float32) @ bound.astype(np.float32)
-        has_letter = np.bincount(owner, weights=(chars[:-2][inside] > 0) | (second[inside] > 0), minlength=len(texts)) > 0
+        with_letter = ((first > 0) | (second > 0) | (third > 0))[inside]
+        has_letter = np.bincount(owner, weights=with_letter, minlength=len(texts)) > 0
         lengths = np.linalg.norm(sums, axis=1)
         return np.where((has_letter & (lengths > 0))[:, None], sums / np.maximum(lengths, 1e-9)[:, None], 0)
 
