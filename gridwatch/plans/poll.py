@@ -19,7 +19,7 @@ from ..operators import changes as C
 from ..operators import delivery as D
 from ..operators import monitor as M
 from ..session import checkpoint_root, configure
-from ..sources.store import VersionedStore
+from ..sources.store import VersionedStore, path_exists
 from ..sources.tables import Inputs
 from .watch import WatchJob
 
@@ -38,12 +38,9 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
 def append_outbox(outbox: DataFrame, path: str) -> None:
     """Append notices whose id the outbox table does not hold yet."""
     spark = outbox.sparkSession
-    try:
-        existing = spark.read.parquet(path).select("notice_id")
-        fresh = outbox.join(existing, "notice_id", "left_anti")
-    except Exception:
-        fresh = outbox  # the outbox table does not exist yet
-    fresh.write.mode("append").parquet(path)
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        outbox = outbox.join(spark.read.parquet(path).select("notice_id"), "notice_id", "left_anti")
+    outbox.write.mode("append").parquet(path)
 
 
 def _with_outcomes(run: C.StepRun, receipts: DataFrame) -> DataFrame:
@@ -68,7 +65,7 @@ def process_poll(
     """
     configure(spark)
     work = work or new_work_folder(spark, "poll")
-    job = WatchJob(Inputs(spark, folder), config or WatchConfig())
+    job = WatchJob(Inputs(spark, folder), config or WatchConfig()).for_first_polls()
     run = job.first_run
     rendered = job.rendered(run).select("feed_id", "poll_id", "row_key", "template", "error")
     outbox = job.outbox(run)
@@ -115,7 +112,7 @@ def replace_state(spark: SparkSession, folder: str, work: str | None = None) ->
     """Commit the state after each feed's first complete poll as a new version and read it back."""
     configure(spark)
     work = work or new_work_folder(spark, "state")
-    job = WatchJob(Inputs(spark, folder))
+    job = WatchJob(Inputs(spark, folder)).for_first_polls()
     run = job.first_run_delivered
     store = VersionedStore(spark, f"{work}/state")
     store.commit({"state": job.next_state(run).select(*NEXT_STATE_COLUMNS), "feed_meta": job.next_feed_meta(run)})
@@ -133,7 +130,7 @@ def deliver_outbox(spark: SparkSession, folder: str, work: str | None = None) ->
     """Deliver the first poll's outbox, replaying logged outcomes, and return the receipts written."""
     configure(spark)
     work = work or new_work_folder(spark, "delivery")
-    job = WatchJob(Inputs(spark, folder))
+    job = WatchJob(Inputs(spark, folder)).for_first_polls()
     outbox = job.outbox(job.first_run)
     receipts = D.deliver_outbox(D.recorded_outcomes(outbox, job.inputs.send_log), D.RecordedTransport())
     receipts.write.mode("errorifexists").parquet(f"{work}/receipts")

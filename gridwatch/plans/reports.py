@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.presets import WatchConfig
+from ..functions.presets import HARMONIZED_FIELDS, WatchConfig
 from ..functions.text import clean
 from ..operators import changes as C
 from ..operators import ingest as I
@@ -27,6 +27,17 @@ def job(spark: SparkSession, folder: str, config: WatchConfig | None = None) ->
     return WatchJob(Inputs(spark, folder), config or WatchConfig())
 
 
+def first_poll_job(spark: SparkSession, folder: str) -> WatchJob:
+    """The job over each feed's first complete poll; no other poll's grid is read."""
+    return job(spark, folder).for_first_polls()
+
+
+def latest_poll_job(spark: SparkSession, folder: str) -> WatchJob:
+    """The job over each feed's latest complete poll; no other poll's grid is read."""
+    j = job(spark, folder)
+    return j.for_polls(I.latest_polls(j.inputs.polls))
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -158,9 +169,8 @@ def route_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def template_usage(spark: SparkSession, folder: str) -> DataFrame:
-    j = job(spark, folder)
-    latest = I.latest_polls(j.inputs.polls).select("feed_id", "poll_id")
-    rows = j.actionable.join(latest, ["feed_id", "poll_id"]).withColumn("template", R.route_template("command"))
+    j = latest_poll_job(spark, folder)
+    rows = j.actionable.withColumn("template", R.route_template("command"))
     per = rows.groupBy("feed_id", "template").agg(F.count(F.lit(1)).alias("rows"))
     tot = rows.groupBy("feed_id").agg(F.count(F.lit(1)).alias("total"))
     return per.join(tot, "feed_id").select(
@@ -169,13 +179,9 @@ def template_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    j = job(spark, folder)
-    latest = I.latest_polls(j.inputs.polls).select("feed_id", "poll_id")
-    rec = j.records.join(latest, ["feed_id", "poll_id"])
-    rows = C.actionable_rows(rec, j.config.watched_column).join(
-        R.harmonize_columns(rec).select("feed_id", "poll_id", "sheet_id", "row_number", "invoice"),
-        ["feed_id", "poll_id", "sheet_id", "row_number"],
-    )
+    j = latest_poll_job(spark, folder)
+    values = C.actionable_rows(j.records, j.config.watched_column, keep_values=True)
+    rows = values.withColumn("invoice", R.field_value(dict(HARMONIZED_FIELDS)["invoice"]))
     return (
         rows.filter(F.col("invoice") != "")
         .groupBy("feed_id", "invoice")
@@ -193,7 +199,7 @@ def duplicate_invoices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diff_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    d = job(spark, folder).first_run.decisions
+    d = first_poll_job(spark, folder).first_run.decisions
     status = (
         F.when(F.col("prev_command").isNull(), "new")
         .when(F.col("prev_command") == "", "empty")
@@ -206,24 +212,24 @@ def diff_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def removed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    run = job(spark, folder).first_run
+    run = first_poll_job(spark, folder).first_run
     return run.prev.join(run.decisions.select(*C.ROW_KEY), C.ROW_KEY, "left_anti").select(
         "feed_id", "poll_id", "row_key", F.col("prev_command").alias("command")
     )
 
 
 def catchup_gate(spark: SparkSession, folder: str) -> DataFrame:
-    return job(spark, folder).first_run.gate.select("feed_id", "poll_id", "anomalies", "gate_on")
+    return first_poll_job(spark, folder).first_run.gate.select("feed_id", "poll_id", "anomalies", "gate_on")
 
 
 def decide_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return job(spark, folder).first_run.decisions.select(
+    return first_poll_job(spark, folder).first_run.decisions.select(
         "feed_id", "poll_id", "row_key", "signature", F.col("prev_command").alias("previous_command"), "action"
     )
 
 
 def suppressed_notices(spark: SparkSession, folder: str) -> DataFrame:
-    d = job(spark, folder).first_run.decisions.filter(F.col("action") == "catchup")
+    d = first_poll_job(spark, folder).first_run.decisions.filter(F.col("action") == "catchup")
     return d.select(
         "feed_id",
         "poll_id",
@@ -235,17 +241,17 @@ def suppressed_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def render_notices(spark: SparkSession, folder: str) -> DataFrame:
-    j = job(spark, folder)
+    j = first_poll_job(spark, folder)
     return j.rendered(j.first_run).select("feed_id", "poll_id", "row_key", "template", "text")
 
 
 def order_notices(spark: SparkSession, folder: str) -> DataFrame:
-    d = job(spark, folder).first_run.decisions.filter(F.col("action") == "send")
+    d = first_poll_job(spark, folder).first_run.decisions.filter(F.col("action") == "send")
     return R.delivery_order(d).select("feed_id", "poll_id", "row_key", "seq")
 
 
 def render_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    j = job(spark, folder)
+    j = first_poll_job(spark, folder)
     return j.outbox(j.first_run).drop("signature")
 
 
@@ -255,7 +261,7 @@ def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_notices(spark: SparkSession, folder: str) -> DataFrame:
-    j = job(spark, folder)
+    j = first_poll_job(spark, folder)
     return M.pending_notices(j.outbox(j.first_run), j.inputs.send_log)
 
 
@@ -264,12 +270,12 @@ def delivery_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def poll_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    j = job(spark, folder)
+    j = first_poll_job(spark, folder)
     return j.metrics(j.first_run_delivered).drop("initialized")
 
 
 def feed_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    j = job(spark, folder)
+    j = first_poll_job(spark, folder)
     return M.feed_alerts(j.metrics(j.first_run_delivered))
 
 
@@ -313,13 +319,13 @@ def rebind_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_state(spark: SparkSession, folder: str) -> DataFrame:
-    j = job(spark, folder)
+    j = first_poll_job(spark, folder)
     return j.next_state(j.first_run_delivered)
 
 
 def next_feed_meta(spark: SparkSession, folder: str) -> DataFrame:
     j = job(spark, folder)
-    return j.next_feed_meta(j.history)
+    return j.next_feed_meta_of(C.plan_steps(C.all_sequence(j.inputs.polls), j.meta))
 
 
 def state_as_of(spark: SparkSession, folder: str, at: str = "2026-03-01 00:00:00") -> DataFrame:
@@ -440,7 +446,7 @@ def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
             "poll_id",
             "row_key",
             "retried_poll_id",
-            F.when(F.col("retried_poll_id").isNotNull(), F.col("next_act") == "sent").alias("recovered"),
+            F.coalesce(F.col("next_act") == "sent", F.lit(False)).alias("recovered"),
         )
     )
 

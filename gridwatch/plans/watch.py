@@ -26,6 +26,14 @@ class WatchJob:
     inputs: Inputs
     config: WatchConfig = field(default_factory=WatchConfig)
 
+    def for_polls(self, chosen: DataFrame) -> WatchJob:
+        """The same job over the chosen polls (feed_id, poll_id) alone, so that ingest reads no other poll's grid."""
+        manifest = self.inputs.polls.join(chosen.select("feed_id", "poll_id"), ["feed_id", "poll_id"], "left_semi")
+        return WatchJob(self.inputs.with_table("sheet_polls", materialize(manifest, "manifest")), self.config)
+
+    def for_first_polls(self) -> WatchJob:
+        return self.for_polls(C.first_sequence(self.inputs.polls))
+
     # ------------------------------------------------------------ ingest
 
     @cached_property
@@ -133,8 +141,10 @@ class WatchJob:
         return stored.unionByName(untouched)
 
     def next_feed_meta(self, run: C.StepRun) -> DataFrame:
-        """Feed metadata after the run's steps; feeds without steps keep theirs."""
-        steps = run.steps
+        return self.next_feed_meta_of(run.steps)
+
+    def next_feed_meta_of(self, steps: DataFrame) -> DataFrame:
+        """Feed metadata after the steps; feeds without steps keep theirs."""
         src = F.when(F.col("polled_source") != "", F.col("polled_source"))
         per_feed = steps.groupBy("feed_id").agg(
             F.max(F.struct("polled_at", "poll_id")).alias("last"),

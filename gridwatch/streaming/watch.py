@@ -89,7 +89,7 @@ class _Progress:
         # One small row per committed micro-batch: the list of folders to read.
         done = sorted((r.batch_id, r.attempt) for r in b.collect())
         paths = [self.batch_folder(kind, i, a) for i, a in done]
-        reader = self.spark.read
+        reader = self.spark.read.option("basePath", f"{self.root}/{kind}")
         if schema:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
@@ -244,7 +244,10 @@ def _ingest_batch(spark: SparkSession, inputs_folder: str, progress: _Progress,
         .join(seen, "poll_id", "left_anti")
         .withColumn("reason", F.lit("no_manifest"))
     )
-    misses = result.quarantine.filter(F.col("reason") != "no_manifest")
+    misses = result.quarantine.filter(F.col("reason") != "no_manifest").select("feed_id", "poll_id", "reason")
+    before = progress.store.read("quarantine", "feed_id bigint, poll_id bigint, reason string")
+    if before is not None:  # polls without a manifest row are found anew each time; they may have got theirs
+        misses = misses.unionByName(before.filter(F.col("reason") != "no_manifest"))
     quarantine = misses.unionByName(orphans.select("feed_id", "poll_id", "reason"))
     progress.commit(batch_id, {"seen": seen, "quarantine": quarantine})
 

@@ -64,7 +64,16 @@ def test_approx_distinct_is_within_its_error(spark, scale):
     got = {(r.chat_id, r.month): r.approx_mids for r in reports.approx_distinct_messages(spark, data_dir(scale)).collect()}
     assert set(got) == set(want)
     for k, n in want.items():
-        assert abs(got[k] - n) <= 0.05 * n + 1
+        assert abs(got[k] - n) <= 0.05 * n
+
+
+def test_approx_distinct_holds_for_many_small_groups(spark):
+    from gridwatch.operators.retention import approx_distinct_messages
+
+    ids = spark.range(60_000).selectExpr(
+        "id div 10 as chat_id", "1771000000000 as ts_ms", "named_struct('mid', concat('m', id), 'text', '') as body"
+    )
+    assert approx_distinct_messages(ids).where("abs(approx_mids - 10) > 0.5").count() == 0
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -118,7 +127,7 @@ def test_retry_outcomes_follow_the_replay(spark, scale):
         for i, (_, poll, action) in enumerate(rs):
             if action == "send_failed":
                 nxt = rs[i + 1] if i + 1 < len(rs) else None
-                want[(feed, poll, key)] = (nxt[1] if nxt else None, (nxt[2] == "sent") if nxt else None)
+                want[(feed, poll, key)] = (nxt[1] if nxt else None, nxt is not None and nxt[2] == "sent")
     got = {(r.feed_id, r.poll_id, r.row_key): (r.retried_poll_id, r.recovered) for r in reports.retry_outcomes(spark, folder).collect()}
     assert got == want
 

@@ -1,15 +1,18 @@
 """Jobs that write: state versions, delivery, one whole poll, and the streaming watcher and ingest."""
 
 import os
+from pathlib import Path
 
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
 from gridwatch.operators import delivery as D
+from gridwatch.operators import ingest as I
 from gridwatch.plans import poll, reports
 from gridwatch.plans.reports import job
 from gridwatch.sources.store import VersionedStore
+from gridwatch.sources.tables import Inputs
 from gridwatch.streaming import watch as W
 
 
@@ -100,10 +103,21 @@ def test_watcher_agrees_with_the_batch_replay(spark, scale):
     assert W.snapshot_decisions(spark, work).count() == streamed.count()
 
 
-def test_stream_ingest_equals_batch_ingest(spark):
+def test_stream_ingest_equals_batch_ingest(spark, tmp_path):
+    """Three batches, one per manifest file, and a restart that finds nothing new."""
     folder = data_dir("sf0.001")
     work = poll.new_work_folder(spark, "test-ingest")
-    W.ingest_stream(spark, folder, work).awaitTermination()
+    for table in Path(folder).iterdir():
+        if table.name != "sheet_polls.parquet":
+            (tmp_path / table.name).symlink_to(table)
+    spark.read.parquet(f"{folder}/sheet_polls.parquet").repartition(3).write.parquet(f"{tmp_path}/sheet_polls.parquet")
+    for _ in range(2):
+        W.ingest_stream(spark, str(tmp_path), work, max_files=1).awaitTermination()
+    progress = W._Progress(spark, work)
+    assert progress.batches().count() == 3
+    quarantine = progress.store.read("quarantine", "feed_id bigint, poll_id bigint, reason string")
+    want = I.ingest_polls(Inputs(spark, folder)).quarantine.select("feed_id", "poll_id", "reason")
+    assert sorted(quarantine.collect()) == sorted(want.collect())
 
     def rows(df):
         return sorted(
@@ -115,9 +129,7 @@ def test_stream_ingest_equals_batch_ingest(spark):
 
 
 def test_sinks_write_what_the_reports_return(spark):
-    from gridwatch.operators import ingest as I
     from gridwatch.operators import render as R
-    from gridwatch.sources.tables import Inputs
 
     folder = data_dir("odd")
     work = poll.new_work_folder(spark, "test-sinks")
@@ -135,3 +147,26 @@ def test_sinks_write_what_the_reports_return(spark):
     flags = R.quarantine_records(result.records, "Бухгалтеру в чат")
     R.write_quarantine(flags, f"{work}/rejected")
     assert spark.read.parquet(f"{work}/rejected").count() == flags.filter(F.col("error").isNotNull()).count()
+
+
+def test_logged_outcomes_replay_every_attempt(spark):
+    notices = [("a", {1: False, 2: False, 3: True}), ("b", {1: False, 2: False}), ("c", None), ("d", {2: False})]
+    outbox = spark.createDataFrame(
+        [(n, 1, 1, n, i, log) for i, (n, log) in enumerate(notices)],
+        "notice_id string, feed_id bigint, poll_id bigint, row_key string, seq int, recorded map<int,boolean>",
+    )
+    got = {r.notice_id: (r.ok, r.attempts) for r in D.deliver_outbox(outbox, D.RecordedTransport()).collect()}
+    assert got == {"a": (True, 3), "b": (False, 2), "c": (True, 1), "d": (False, 2)}
+
+
+def test_outbox_holds_every_notice_once(spark, tmp_path):
+    ids = lambda *names: spark.createDataFrame([(n,) for n in names], "notice_id string")
+    for names in (("a", "b"), ("b", "c")):
+        poll.append_outbox(ids(*names), f"{tmp_path}/outbox")
+    assert sorted(r.notice_id for r in spark.read.parquet(f"{tmp_path}/outbox").collect()) == ["a", "b", "c"]
+
+
+def test_first_poll_reports_read_no_other_polls_rows(spark):
+    job = reports.first_poll_job(spark, data_dir("sf0.001"))
+    first = {r.poll_id for r in job.first_run.steps.select("poll_id").collect()}
+    assert {r.poll_id for r in job.signed.select("poll_id").distinct().collect()} <= first
