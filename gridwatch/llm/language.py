@@ -19,8 +19,8 @@ DIMENSIONS = 1024
 #: Letters beyond this many share vectors; it covers the alphabets in the first code points one to one.
 LETTER_VECTORS = 4096
 SEED = 20
-#: Texts of each language that its profile is made of, at most.
-PROFILE_TEXTS = 2000
+#: Texts of each language that its profile is made of, at most.  Up to 1000, Spark cuts a ranking before its shuffle.
+PROFILE_TEXTS = 1000
 UNKNOWN = "und"
 #: Least cosine of a text that is in one of the known languages: twice what unrelated vectors of this size have by
 #: chance.  Short texts of a known language lie not far above it, unknown scripts below.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwatch.llm.texts import map_texts, read_corpus
-from gridwatch.llm.tokens import PieceEncoder, tokenizer_json
+from gridwatch.llm.tokens import tokenizer_json, worker_encoder
 from gridwatch.session import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -74,7 +74,7 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> D
     step = 4 * SEQUENCE_TOKENS
 
     def make():
-        encoder, end = PieceEncoder(shared.value), end_id.to_bytes(4, "little")
+        encoder, end = worker_encoder(shared.value), end_id.to_bytes(4, "little")
 
         def pieces(text):
             ids = encoder.encode(text or "") + end

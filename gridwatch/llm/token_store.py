@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from gridwatch.llm.texts import read_corpus
-from gridwatch.llm.tokens import PieceEncoder, tokenizer_json
+from gridwatch.llm.tokens import tokenizer_json, worker_encoder
 from gridwatch.session import materialize
 
 RANK_BITS = 512
@@ -92,7 +92,7 @@ def write_token_store(docs: DataFrame, vocabulary: str, end_id: int = END_ID) ->
         from pyspark.sql.pandas.types import to_arrow_schema
 
         schema = to_arrow_schema(segment_type)
-        encoder, end = PieceEncoder(shared.value), np.array([end_id], "<u4").tobytes()
+        encoder, end = worker_encoder(shared.value), np.array([end_id], "<u4").tobytes()
         part, segment, start = TaskContext.get().partitionId(), 0, 0
         doc_ids, encoded, size = [], [], 0
 
@@ -147,7 +147,7 @@ def read_documents(store: DataFrame) -> DataFrame:
                 )
 
     read = store.mapInArrow(run, "part int, doc_id bigint, _start bigint, n_tokens bigint, ids binary")
-    return read.join(firsts, "part").select("doc_id", F.expr("_before + _start").alias("start"), "n_tokens", "ids")
+    return read.join(F.broadcast(firsts), "part").select("doc_id", F.expr("_before + _start").alias("start"), "n_tokens", "ids")
 
 
 def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
+from types import ModuleType
 
 #: Pieces whose ids a worker keeps (about 250 bytes each); beyond it the worker forgets them all and starts again.
 KEPT_PIECES = 800_000
@@ -79,3 +81,15 @@ class PieceEncoder(dict):
             return self[segment]
         except _RepeatedSpace:
             return self._ids(segment)
+
+
+def worker_encoder(vocabulary: str) -> PieceEncoder:
+    """The Python worker's encoder for ``vocabulary``, with the pieces that its earlier tasks have met.
+
+    Functions reach a worker anew with every task, so the encoder is kept under a module name of its own.
+    """
+    kept = sys.modules.setdefault("_kept_encoders", ModuleType("_kept_encoders"))
+    name = f"encoder_{hash(vocabulary)}"
+    if not hasattr(kept, name):
+        setattr(kept, name, PieceEncoder(vocabulary))
+    return getattr(kept, name)
