@@ -239,6 +239,13 @@ def select_named_sheet(polls: DataFrame, tabs: DataFrame, bindings: DataFrame) -
     )
 
 
+def failed_loads(polls: DataFrame, tabs: DataFrame, bindings: DataFrame) -> DataFrame:
+    """Complete polls (feed_id, poll_id) of feeds with a selector that none of the poll's tabs matches."""
+    selecting = _selector_mode(bindings).filter(F.col("mode") != "month").select("feed_id")
+    found = select_named_sheet(polls, tabs, bindings).filter(F.col("error").isNull()).select(*POLL_KEY)
+    return complete_polls(polls).select(*POLL_KEY).join(selecting, "feed_id", "left_semi").join(found, POLL_KEY, "left_anti")
+
+
 def select_month_sheets(polls: DataFrame, tabs: DataFrame, bindings: DataFrame, months: DataFrame) -> DataFrame:
     """One tab per calendar month for feeds without a selector.
 

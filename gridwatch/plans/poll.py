@@ -1,9 +1,6 @@
-"""Committing jobs: one whole poll per feed, state replacement and delivery.
+"""Committing jobs: the next poll of every feed, state replacement and delivery.
 
-These jobs write.  Outputs go under a work folder: decisions, outbox and
-receipts first, then the next state and feed metadata together as one
-committed version of a ``VersionedStore``, then metrics and alerts.  If the
-job dies before the version's marker is written, readers keep seeing the
+These jobs write, under a work folder.  If a job dies before its version's marker is written, readers keep seeing the
 previous version, so a failed load leaves the state untouched.
 """
 
@@ -12,21 +9,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.presets import WatchConfig
-from ..operators import changes as C
 from ..operators import delivery as D
-from ..operators import monitor as M
 from ..session import checkpoint_root, configure
-from ..sources.store import VersionedStore, path_exists
+from ..sources.store import VersionedStore
 from ..sources.tables import Inputs
+from .service import DECISION_SCHEMA, PollService
 from .watch import WatchJob
 
-META_SCHEMA = (
-    "feed_id bigint, source_id string, initialized boolean, keys_canonical boolean, "
-    "last_poll_id bigint, last_polled_at timestamp"
-)
 NEXT_STATE_COLUMNS = ["feed_id", "row_key", "sheet_name", "row_number", "sheet_order", "last_seen_at", "command"]
 
 
@@ -35,22 +26,6 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/gridwatch-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def append_outbox(outbox: DataFrame, path: str) -> None:
-    """Append notices whose id the outbox table does not hold yet."""
-    spark = outbox.sparkSession
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        outbox = outbox.join(spark.read.parquet(path).select("notice_id"), "notice_id", "left_anti")
-    outbox.write.mode("append").parquet(path)
-
-
-def _with_outcomes(run: C.StepRun, receipts: DataFrame) -> DataFrame:
-    """First-poll decisions with their delivery outcome and the stored command."""
-    failed = receipts.filter(~F.col("ok")).select("poll_id", "row_key", F.lit(True).alias("_failed"))
-    d = run.decisions.drop("failed").join(failed, ["poll_id", "row_key"], "left")
-    d = d.withColumn("failed", F.coalesce("_failed", F.lit(False))).drop("_failed")
-    return C.restore_stored(d)
-
-
 def process_poll(
     spark: SparkSession,
     folder: str,
@@ -58,54 +33,37 @@ def process_poll(
     transport: D.Transport | None = None,
     config: WatchConfig | None = None,
 ) -> DataFrame:
-    """Run each feed's first complete poll end to end and commit its results.
+    """Run each feed's next complete poll end to end, commit its results, and return its decisions.
 
-    Without a transport, delivery replays the outcomes recorded in the send
-    log.  Returns the decisions table as written.
+    The first run in a ``work`` folder takes each feed's first poll and the state given as input; every later one goes
+    on from what the last run committed, and repeats it if it crashed.  Without a transport, delivery replays the
+    outcomes recorded in the send log.  When no poll is left, the decisions of the last run are returned.
     """
     configure(spark)
-    work = work or new_work_folder(spark, "poll")
-    job = WatchJob(Inputs(spark, folder), config or WatchConfig()).for_first_polls()
-    run = job.first_run
-    rendered = job.rendered(run).select("feed_id", "poll_id", "row_key", "template", "error")
-    outbox = job.outbox(run)
-    append_outbox(outbox, f"{work}/outbox")
-    written_outbox = spark.read.parquet(f"{work}/outbox")
-    if transport is None:
-        receipts = D.deliver_outbox(D.recorded_outcomes(written_outbox, job.inputs.send_log), D.RecordedTransport())
-    else:
-        receipts = D.deliver_outbox(written_outbox, transport)
-    receipts.write.mode("errorifexists").parquet(f"{work}/receipts")
-    receipts = spark.read.parquet(f"{work}/receipts")
-
-    decided = _with_outcomes(run, receipts).join(rendered, ["feed_id", "poll_id", "row_key"], "left")
-    action = (
-        F.when((F.col("action") == "send") & F.col("error").isNotNull(), "render_error")
-        .when((F.col("action") == "send") & F.col("failed"), "send_failed")
-        .when(F.col("action") == "send", "sent")
-        .otherwise(F.col("action"))
-    )
-    decisions = decided.select(
-        "feed_id",
-        "poll_id",
-        "row_key",
-        action.alias("action"),
-        F.when((F.col("action") == "send") & F.col("error").isNull(), F.col("template")).alias("template"),
-    )
-    decisions.write.mode("errorifexists").parquet(f"{work}/decisions")
+    service = PollService(spark, work or new_work_folder(spark, "poll"), config, transport)
+    job = WatchJob(Inputs(spark, folder), service.config)
+    service.run_next(job.for_polls(service.next_polls(job.inputs)), reports=True)
+    decided = service.store.read("decisions", DECISION_SCHEMA)
+    return spark.createDataFrame([], DECISION_SCHEMA) if decided is None else decided
 
-    state = job.next_state(_as_run(run, decided)).select(*NEXT_STATE_COLUMNS)
-    meta = job.next_feed_meta(run)
-    VersionedStore(spark, f"{work}/state").commit({"state": state, "feed_meta": meta})
-
-    metrics = job.metrics(_as_run(run, decided))
-    metrics.drop("initialized").write.mode("errorifexists").parquet(f"{work}/metrics")
-    M.feed_alerts(metrics).write.mode("errorifexists").parquet(f"{work}/alerts")
-    return spark.read.parquet(f"{work}/decisions")
 
+def resume_polls(
+    spark: SparkSession,
+    folder: str,
+    work: str | None = None,
+    transport: D.Transport | None = None,
+    config: WatchConfig | None = None,
+) -> DataFrame:
+    """Run the poll job until no poll is left, and return the stored snapshot.
 
-def _as_run(run: C.StepRun, decisions: DataFrame) -> C.StepRun:
-    return C.StepRun(run.steps, run.prev, decisions, run.gate)
+    The rows of all waiting polls are read once; each run then takes the next poll of every feed.
+    """
+    configure(spark)
+    service = PollService(spark, work or new_work_folder(spark, "resume"), config, transport)
+    job = WatchJob(Inputs(spark, folder), service.config)
+    while service.run_next(job):
+        pass
+    return service.state(job.inputs)
 
 
 def replace_state(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -135,4 +93,3 @@ def deliver_outbox(spark: SparkSession, folder: str, work: str | None = None) ->
     receipts = D.deliver_outbox(D.recorded_outcomes(outbox, job.inputs.send_log), D.RecordedTransport())
     receipts.write.mode("errorifexists").parquet(f"{work}/receipts")
     return spark.read.parquet(f"{work}/receipts")
-

@@ -550,6 +550,23 @@ def process_poll(spark: SparkSession, folder: str) -> DataFrame:
     return run(spark, folder)
 
 
+def resume_polls(spark: SparkSession, folder: str) -> DataFrame:
+    from .poll import resume_polls as run
+
+    return run(spark, folder)
+
+
+def run_watcher(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the live service over everything available and return the notices it handed over."""
+    from ..streaming import watch as W
+    from .poll import new_work_folder
+    from .service import PollService
+
+    work = new_work_folder(spark, "service")
+    W.run_watcher(spark, folder, work).awaitTermination()
+    return PollService(spark, work).notices()
+
+
 def replace_state(spark: SparkSession, folder: str) -> DataFrame:
     from .poll import replace_state as run
 

@@ -29,7 +29,7 @@ class WatchJob:
     def for_polls(self, chosen: DataFrame) -> WatchJob:
         """The same job over the chosen polls (feed_id, poll_id) alone, so that ingest reads no other poll's grid."""
         manifest = self.inputs.polls.join(chosen.select("feed_id", "poll_id"), ["feed_id", "poll_id"], "left_semi")
-        return WatchJob(self.inputs.with_table("sheet_polls", materialize(manifest, "manifest")), self.config)
+        return WatchJob(self.inputs.with_polls(materialize(manifest, "manifest")), self.config)
 
     def for_first_polls(self) -> WatchJob:
         return self.for_polls(C.first_sequence(self.inputs.polls))
@@ -59,6 +59,12 @@ class WatchJob:
         rows = C.actionable_rows(self.records, self.config.watched_column, keep_values=True)
         return materialize(C.sign_rows(rows), "signed")
 
+    @cached_property
+    def failed_loads(self) -> DataFrame:
+        """Polls (feed_id, poll_id) that cannot be read, because their feed's tab selector matches no tab."""
+        found = I.failed_loads(self.inputs.polls, self.inputs.tabs, self.inputs.bindings)
+        return materialize(found, "failed-loads")
+
     @cached_property
     def sequence(self) -> DataFrame:
         return I.poll_sequence(self.inputs.polls)

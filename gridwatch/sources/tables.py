@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS: dict[str, str] = {
     "sheet_polls": "poll_id bigint, feed_id bigint, source_id string, polled_at timestamp, received_at timestamp",
@@ -31,6 +32,11 @@ SCHEMAS: dict[str, str] = {
         "chat_id bigint, seq bigint, ts_ms bigint, body struct<mid: string, text: string>, "
         "sender struct<user_id: bigint, is_bot: boolean>"
     ),
+    "chat_posts": (
+        "chat_id bigint, seq bigint, ts_ms bigint, body struct<mid: string, text: string>, "
+        "sender struct<user_id: bigint, is_bot: boolean>"
+    ),
+    "send_receipts": "poll_id bigint, feed_id bigint, row_key string, attempt int, mid string",
     "command_vocab": "label_id bigint, label string",
     "month_titles": "month_no bigint, full_name string, short_name string",
 }
@@ -63,6 +69,17 @@ class Inputs:
         out._cache[name] = df
         return out
 
+    def with_polls(self, polls: DataFrame) -> "Inputs":
+        """The same folder with these manifest rows alone.
+
+        Tabs and grid are read only within the range of their poll ids, a filter that reaches the Parquet scan.
+        """
+        least, most = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
+        out = self.with_table("sheet_polls", polls)
+        for name in ("sheet_tabs", "sheet_cells"):
+            out._cache[name] = self.table(name).filter((F.col("poll_id") >= least) & (F.col("poll_id") <= most))
+        return out
+
     @property
     def polls(self) -> DataFrame:
         return self.table("sheet_polls")

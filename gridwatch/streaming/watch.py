@@ -28,10 +28,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.presets import WatchConfig
 from ..operators import changes as C
 from ..operators import ingest as I
+from ..operators.delivery import Transport
+from ..plans.service import PollService, append_new
+from ..plans.watch import WatchJob
 from ..session import configure
 from ..sources.store import VersionedStore
 from ..sources.tables import SCHEMAS, Inputs, table_path
-from ..plans.watch import WatchJob
 
 STATE_SCHEMA = (
     "feed_id bigint, row_key string, sheet_name string, row_number bigint, command string, "
@@ -43,6 +45,8 @@ META_SCHEMA = (
 )
 PROGRESS_SCHEMA = "batch_id bigint, attempt string"
 SEEN_SCHEMA = "poll_id bigint, feed_id bigint, polled_at timestamp, received_at timestamp, status string"
+ARRIVAL_SCHEMA = SCHEMAS["sheet_polls"] + ", status string"
+ARRIVAL_COLUMNS = ["poll_id", "feed_id", "source_id", "polled_at", "received_at", "status"]
 DECISION_COLUMNS = ["feed_id", "poll_id", "row_key", "signature", "action"]
 
 
@@ -139,7 +143,7 @@ def _apply_batch(spark: SparkSession, inputs_folder: str, progress: _Progress, c
     arrived = spark.read.parquet(arrived_path)
     accepted = arrived.filter(F.col("status") == "processed").drop("status")
 
-    job = WatchJob(base.with_table("sheet_polls", accepted), config)
+    job = WatchJob(base.with_polls(accepted), config)
     sequence = C.all_sequence(accepted)
     start = C.prepared_state(state, meta, base.months)
     run = C.run_steps(job.signed, sequence, start, meta, config.policy, send_log=base.send_log)
@@ -222,6 +226,44 @@ def late_arrivals(spark: SparkSession, work: str) -> DataFrame | None:
     return None if seen is None else seen.filter(F.col("status") == "late")
 
 
+# ---------------------------------------------------------------- live service
+
+
+def run_watcher(
+    spark: SparkSession,
+    inputs_folder: str,
+    work: str,
+    transport: Transport | None = None,
+    config: WatchConfig | None = None,
+    available_now: bool = True,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Start the live service: each arriving poll's notices are sent, and the answers decide the stored state.
+
+    Polls are taken and skipped as in ``watch_snapshots``.  A micro-batch with several polls of a feed takes them one
+    after another.  Which polls a micro-batch accepts is written before the first of them is processed, so a batch
+    repeated after a crash goes on with the same ones; see ``plans.service`` for what happens within a poll.  Without a
+    transport, the outcomes recorded in the send log are replayed.
+    """
+    configure(spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        service = PollService(session, work, config, transport)
+        inputs = Inputs(session, inputs_folder)
+        arrived = _arrivals(batch, None, service.feed_meta(inputs)).select(*ARRIVAL_COLUMNS)
+        arrived = append_new(arrived, f"{work}/arrivals/batch={batch_id}", "poll_id", ARRIVAL_SCHEMA)
+        accepted = arrived.filter(F.col("status") == "processed").drop("status")
+        job = WatchJob(inputs.with_polls(accepted), service.config)
+        while service.run_next(job):
+            pass
+
+    stream = manifest_stream(spark, manifest_glob(inputs_folder), max_files)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 seconds")
+    return writer.start()
+
+
 # ---------------------------------------------------------------- records
 
 
