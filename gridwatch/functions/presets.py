@@ -103,6 +103,15 @@ class ChangePolicy:
     catchup_threshold: int = 15
 
 
+# Policies that a backtest compares: the current one, and one change to it at a time.
+BACKTEST_POLICIES: tuple[tuple[str, ChangePolicy], ...] = (
+    ("current", ChangePolicy()),
+    ("bootstrap_send", ChangePolicy(bootstrap_send=True)),
+    ("every_poll", ChangePolicy(every_poll=True)),
+    ("no_catchup", ChangePolicy(catchup_threshold=0)),
+)
+
+
 @dataclass(frozen=True)
 class WatchConfig:
     watched_column: str = WATCHED_COLUMN

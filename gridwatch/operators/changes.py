@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.presets import ChangePolicy
@@ -195,33 +195,35 @@ def decide(rows: DataFrame, prev: DataFrame, steps: DataFrame, policy: ChangePol
     j = rows.join(prev, ROW_KEY, "left")
     missing = F.col("prev_command").isNull() | (F.col("prev_command") == "")
     counts = j.groupBy("feed_id", "poll_id").agg(F.count_if(missing).alias("missing"))
-    threshold = int(policy.catchup_threshold)
     gate = (
         steps.select("feed_id", "poll_id", "initialized")
         .join(counts, ["feed_id", "poll_id"], "left")
         .withColumn("anomalies", F.when(F.col("initialized"), F.coalesce("missing", F.lit(0))).otherwise(F.lit(0)).cast("bigint"))
-        .withColumn(
-            "gate_on",
-            F.col("initialized")
-            & F.lit(threshold > 0)
-            & (F.col("anomalies") > F.lit(threshold))
-            & F.lit(not policy.every_poll),
-        )
+        .withColumn("gate_on", gate_on(policy))
         .drop("missing")
     )
+    decisions = j.join(gate, ["feed_id", "poll_id"]).withColumn("action", decided_action(policy))
+    return decisions, gate
+
+
+def gate_on(policy: ChangePolicy) -> Column:
+    """Whether a step holds back its anomalies as catch-up."""
+    threshold = int(policy.catchup_threshold)
+    return F.col("initialized") & F.lit(threshold > 0 and not policy.every_poll) & (F.col("anomalies") > threshold)
+
+
+def decided_action(policy: ChangePolicy) -> Column:
+    """A row's action under ``policy``, from its signature, its previous command and its step's flag and anomalies."""
+    missing = F.col("prev_command").isNull() | (F.col("prev_command") == "")
     matches = F.col("prev_command").isNotNull() & (
         (F.col("signature") == F.col("prev_command")) | (F.col("signature") == F.col("prev_norm"))
     )
-    action = (
+    return (
         F.when(~F.col("initialized") & F.lit(not policy.bootstrap_send), "bootstrap")
         .when(matches & F.lit(not policy.every_poll), "unchanged")
-        .when(F.col("gate_on") & missing, "catchup")
+        .when(gate_on(policy) & missing, "catchup")
         .otherwise("send")
     )
-    decisions = j.join(gate.select("feed_id", "poll_id", "initialized", "gate_on"), ["feed_id", "poll_id"]).withColumn(
-        "action", action
-    )
-    return decisions, gate
 
 
 def restore_stored(decisions: DataFrame) -> DataFrame:

@@ -84,6 +84,20 @@ def render_rows(rows: DataFrame, brand: str = "") -> DataFrame:
     )
 
 
+def field_completeness(notices: DataFrame, templates=P.TEMPLATES) -> DataFrame:
+    """Per feed, template and printed field, how many notices (template, values) lack the field, and their share."""
+    printed = [(t.name, label, list(aliases)) for t in templates for label, aliases in t.fields]
+    fields = notices.sparkSession.createDataFrame(printed, "template string, field string, aliases array<string>")
+    found = F.exists("aliases", lambda alias: F.coalesce(F.try_element_at("values", alias), F.lit("")) != "")
+    return (
+        notices.select("feed_id", "template", "values")
+        .join(F.broadcast(fields), "template")  # one row per printed field of the given templates
+        .groupBy("feed_id", "template", "field")
+        .agg(F.count(F.lit(1)).alias("notices"), F.count_if(~found).alias("missing"))
+        .withColumn("share", F.col("missing") / F.col("notices"))
+    )
+
+
 def quarantine_records(records: DataFrame, watched_column: str) -> DataFrame:
     """Records of tabs carrying the watched column, flagged good or rejected."""
     has_col = F.map_contains_key("values", F.lit(watched_column))
@@ -112,15 +126,11 @@ def notice_id(feed: str = "feed_id", poll: str = "poll_id", key: str = "row_key"
     return F.substring(F.sha2(parts, 256), 1, 32)
 
 
-MAX_BROADCAST_LABELS = 100_000
-
-
 def resolve_commands(commands: DataFrame, vocab: DataFrame) -> DataFrame:
     """Look each distinct command up in the vocabulary by its lookup key.
 
-    The vocabulary is a small fixed list of labels; after reducing it to one
-    label per key it is broadcast, once its size is checked; a vocabulary
-    beyond ``MAX_BROADCAST_LABELS`` rows is joined by shuffle instead.
+    The vocabulary is reduced to one label per key; adaptive execution chooses
+    the join by the sizes it measures.
     """
     labels = (
         vocab.withColumn("lookup", lookup_key("label"))
@@ -129,7 +139,6 @@ def resolve_commands(commands: DataFrame, vocab: DataFrame) -> DataFrame:
         .select("lookup", "v.label_id", "v.label")
     )
     distinct = commands.select("command").distinct().withColumn("lookup", lookup_key("command"))
-    small = vocab.limit(MAX_BROADCAST_LABELS + 1).count() <= MAX_BROADCAST_LABELS
-    return distinct.join(F.broadcast(labels) if small else labels, "lookup", "left").select(
+    return distinct.join(labels, "lookup", "left").select(
         "command", "label_id", "label", F.coalesce("label", "command").alias("canonical")
     )

@@ -7,14 +7,15 @@ preset (``functions.presets``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.presets import HARMONIZED_FIELDS, WatchConfig
-from ..functions.text import clean
+from ..functions.presets import BACKTEST_POLICIES, HARMONIZED_FIELDS, ChangePolicy, WatchConfig
+from ..functions.text import WS, clean
 from ..operators import changes as C
 from ..operators import ingest as I
 from ..operators import monitor as M
+from ..operators import reconcile as B
 from ..operators import render as R
 from ..operators import retention as T
 from ..session import configure
@@ -464,6 +465,119 @@ def command_churn(spark: SparkSession, folder: str, min_changes: int = 3) -> Dat
     return M.command_churn(j.signed, j.sequence, min_changes)
 
 
+def sent_notices(j: WatchJob) -> DataFrame:
+    """Every notice delivered in the whole history, with its template, text and record values."""
+    sent = j.history_delivered.decisions.filter((F.col("action") == "send") & ~F.col("failed"))
+    return R.render_rows(j.with_values(sent), j.config.brand)
+
+
+def field_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of sent notices that lack each printed field, per feed and template."""
+    return R.field_completeness(sent_notices(job(spark, folder)))
+
+
+def repeated_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts that a chat was sent at least twice, with the number of rows they came from."""
+    j = job(spark, folder)
+    return (
+        sent_notices(j)
+        .join(j.inputs.bindings.select("feed_id", "chat_id"), "feed_id")
+        .groupBy("chat_id", "text")
+        .agg(
+            F.count(F.lit(1)).alias("notices"),
+            F.countDistinct("feed_id", "row_key").alias("source_rows"),
+            F.min("polled_at").alias("first_polled_at"),
+            F.max("polled_at").alias("last_polled_at"),
+        )
+        .filter(F.col("notices") >= 2)
+    )
+
+
+def outdated_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each feed's latest poll whose notice would now read differently from the last one sent.
+
+    Notices from before the feed's last change of workbook don't count.
+    """
+    j = job(spark, folder)
+    run = j.history_delivered
+    swapped = run.steps.filter("rebind").groupBy("feed_id").agg(F.max("poll_rank").alias("_swap"))
+    last = (
+        run.decisions.filter((F.col("action") == "send") & ~F.col("failed"))
+        .join(swapped, "feed_id", "left")
+        .filter(F.col("_swap").isNull() | (F.col("poll_rank") >= F.col("_swap")))
+        .groupBy("feed_id", "row_key")
+        .agg(F.max(F.struct("poll_rank", "poll_id", "command")).alias("_last"))
+        .select("feed_id", "row_key", "_last.poll_id", "_last.command")
+    )
+    now = run.decisions.filter(F.col("next_poll_id").isNull()).select("feed_id", "poll_id", "row_key", "command")
+
+    def texts(rows: DataFrame, poll: str, text: str) -> DataFrame:
+        rendered = R.render_rows(j.with_values(rows), j.config.brand)
+        return rendered.select("feed_id", "row_key", F.col("poll_id").alias(poll), F.col("text").alias(text))
+
+    both = texts(now, "poll_id", "current_text").join(texts(last, "sent_poll_id", "sent_text"), ["feed_id", "row_key"])
+    return both.filter(F.col("sent_text") != F.col("current_text")).select(
+        "feed_id", "row_key", "poll_id", "sent_poll_id", "sent_text", "current_text"
+    )
+
+
+def policy_backtest(
+    spark: SparkSession, folder: str, policies: tuple[tuple[str, ChangePolicy], ...] = BACKTEST_POLICIES
+) -> DataFrame:
+    """How many notices each change policy would have sent over the whole history, per feed.
+
+    With every delivery successful the state between polls is the same under any policy, so the history is replayed
+    once and each row decided under all of them.
+    """
+    j = job(spark, folder)
+    names = F.explode(F.array(*(F.lit(name) for name, _ in policies))).alias("policy")
+    feeds = j.inputs.polls.select("feed_id").distinct().select("feed_id", names)
+    decided = F.array(*(F.struct(F.lit(n).alias("policy"), C.decided_action(p).alias("act")) for n, p in policies))
+    per_poll = (
+        j.history.decisions.select("feed_id", "poll_id", F.explode(decided).alias("d"))
+        .groupBy("d.policy", "feed_id", "poll_id")
+        .agg(*(F.count_if(F.col("d.act") == act).alias(act) for act in ("bootstrap", "unchanged", "catchup", "send")))
+    )
+    counts = per_poll.groupBy("policy", "feed_id").agg(
+        F.sum("bootstrap").alias("bootstrap"), F.sum("unchanged").alias("unchanged"), F.sum("catchup").alias("catchup"),
+        F.sum("send").alias("sends"), F.max("send").alias("largest_poll"),
+    )
+    numbers = ("bootstrap", "unchanged", "catchup", "sends", "largest_poll")
+    return feeds.join(counts, ["policy", "feed_id"], "left").select(
+        "policy", "feed_id", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in numbers)
+    )
+
+
+def unbilled_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Amounts per client and month in each feed's latest poll, and the part without an accounting command."""
+    j = latest_poll_job(spark, folder)
+    fields = {name: R.field_value(aliases) for name, aliases in HARMONIZED_FIELDS}
+    watched = F.coalesce(F.try_element_at("values", F.lit(j.config.watched_column)), F.lit(""))
+    bare = F.regexp_replace(F.regexp_replace(fields["total"], WS, ""), r"руб\.$", "")
+    readable = bare.rlike(r"^-?[0-9]{1,15}([.,][0-9]{1,2})?$")
+    dated = fields["date"].rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$")
+    day = F.when(dated, F.try_to_timestamp(fields["date"], F.lit("dd.MM.yyyy")))
+    rows = j.records.select(
+        "feed_id",
+        F.lower(fields["client"]).alias("client"),
+        F.trunc(day.cast("date"), "month").alias("month"),
+        F.when(readable, F.translate(bare, ",", ".")).cast("decimal(17,2)").alias("value"),
+        (watched == "").alias("unbilled"),
+        ((fields["total"] != "") & ~readable).alias("unreadable"),
+    )
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,2)")
+
+    return rows.groupBy("feed_id", "client", "month").agg(
+        F.count(F.lit(1)).alias("records"),
+        total(F.col("value")).alias("amount"),
+        F.count_if("unbilled").alias("unbilled_records"),
+        total(F.when(F.col("unbilled"), F.col("value"))).alias("unbilled_amount"),
+        F.count_if("unreadable").alias("unreadable"),
+    )
+
+
 # ---------------------------------------------------------------- timing
 
 
@@ -533,6 +647,14 @@ def purge_before_day(spark: SparkSession, folder: str) -> DataFrame:
     return T.purge_before_day(job(spark, folder).inputs.messages)
 
 
+def chat_notice_reconciliation(spark: SparkSession, folder: str, window_seconds: int = B.WINDOW_SECONDS) -> DataFrame:
+    """Delivered notices matched with our messages in both parts of the chat log."""
+    inp = job(spark, folder).inputs
+    posted = B.posted_messages(inp.messages.unionByName(inp.table("chat_posts")))
+    notices = B.delivered_notices(inp.send_log, inp.bindings)
+    return B.reconcile(notices, posted, inp.table("send_receipts"), window_seconds)
+
+
 def chat_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     return T.chat_daily_activity(job(spark, folder).inputs.messages)
 

@@ -11,6 +11,7 @@ from gridwatch.operators import delivery as D
 from gridwatch.operators import ingest as I
 from gridwatch.plans import poll, reports
 from gridwatch.plans.reports import job
+from gridwatch.plans.service import META_SCHEMA, append_new
 from gridwatch.sources.store import VersionedStore
 from gridwatch.sources.tables import Inputs
 from gridwatch.streaming import watch as W
@@ -82,7 +83,7 @@ def test_process_poll_commits_state_and_decisions(spark):
     assert acts <= {"bootstrap", "unchanged", "catchup", "sent", "send_failed", "render_error"}
     store = VersionedStore(spark, f"{work}/state")
     assert store.latest() == 1
-    meta = store.read("feed_meta", poll.META_SCHEMA)
+    meta = store.read("feed_meta", META_SCHEMA)
     assert meta.filter(F.col("last_poll_id").isNotNull()).count() == first.select("feed_id").distinct().count()
 
 
@@ -162,7 +163,7 @@ def test_logged_outcomes_replay_every_attempt(spark):
 def test_outbox_holds_every_notice_once(spark, tmp_path):
     ids = lambda *names: spark.createDataFrame([(n,) for n in names], "notice_id string")
     for names in (("a", "b"), ("b", "c")):
-        poll.append_outbox(ids(*names), f"{tmp_path}/outbox")
+        append_new(ids(*names), f"{tmp_path}/outbox", "notice_id", "notice_id string")
     assert sorted(r.notice_id for r in spark.read.parquet(f"{tmp_path}/outbox").collect()) == ["a", "b", "c"]
 
 
