@@ -22,6 +22,11 @@ KEPT_CHARS = 64
 # A text may be cut before a space that stands between two visible characters: no pre-token spans that place.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _MARK = "\x00"
+# Letters without marks of their own.  A run of them, with a space before it or not, is one pre-token.
+_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿА-яЁё]+")
+# Byte-level vocabularies write a byte that has no visible Latin-1 sign as one of the signs from code point 256 on.
+_HIDDEN = [byte for byte in range(256) if byte < 33 or 126 < byte < 161 or byte == 173]
+_SIGNS = {byte: 256 + at for at, byte in enumerate(_HIDDEN)}
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -50,11 +55,19 @@ class PieceEncoder(dict):
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
+        self._newline = self._ids("\n")
+        self._folds = self._ids(" A") == self._ids("a")  # the vocabulary ignores case and white space
 
     def __missing__(self, piece: str) -> bytes:
         if piece[-1:].isspace() or piece[1:2].isspace():
             raise _RepeatedSpace
-        if piece[-1:] in (".", ",") and piece[-2:-1].isalnum():
+        line, newline, rest = piece.partition("\n")
+        if newline and not line[-1:].isspace() and not rest[:1].isspace():
+            ids = self[line] + self._newline + self[rest]  # a single line break is a pre-token of its own
+        elif _WORD.fullmatch(piece):
+            ids = self._ids_of_word(piece)
+        elif piece[-1:] in (".", ",") and piece[-2:-1].isalnum():
             ids = self[piece[:-1]] + self[piece[-1]]  # after a letter or digit it is a pre-token of its own
         else:
             ids = self._ids(piece)
@@ -65,6 +78,13 @@ class PieceEncoder(dict):
     def _ids(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
+    def _ids_of_word(self, word: str) -> bytes:
+        """As ``_ids``, without looking for pre-tokens first, which takes longer than the rest."""
+        if self._folds:
+            word = word.lstrip(" ").lower()
+        signs = word.encode().decode("latin-1").translate(_SIGNS)
+        return array("I", [token.id for token in self._model.tokenize(signs)]).tobytes()
+
     def encode(self, text: str) -> bytes:
         """The ids of the whole ``text``."""
         if len(self) > KEPT_PIECES:
