@@ -67,7 +67,7 @@ class PieceEncoder(dict):
             ids = self[line] + self._newline + self[rest]  # a single line break is a pre-token of its own
         elif _WORD.fullmatch(piece):
             ids = self._ids_of_word(piece)
-        elif piece[-1:] in (".", ",") and piece[-2:-1].isalnum():
+        elif piece[-1:] in (".", ",") and piece[-2:-1].lower().isalnum():
             ids = self[piece[:-1]] + self[piece[-1]]  # after a letter or digit it is a pre-token of its own
         else:
             ids = self._ids(piece)
