@@ -4,11 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .ingest import complete_polls, poll_sequence
 
@@ -72,28 +69,22 @@ def feed_alerts(metrics: DataFrame) -> DataFrame:
     )
 
 
-THROTTLE_SCHEMA = T.StructType(
-    [
-        T.StructField("feed_id", T.LongType()),
-        T.StructField("poll_id", T.LongType()),
-        T.StructField("polled_at", T.TimestampType()),
-    ]
-)
-
-
-def _throttle_group(interval_us: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        if interval_us <= 0 or pdf.empty:
-            return pdf.iloc[0:0][["feed_id", "poll_id", "polled_at"]]
-        pdf = pdf.sort_values(["t", "poll_id"], kind="mergesort")
-        t = pdf["t"].to_numpy()
-        keep = np.zeros(len(t), dtype=bool)
-        last = None
-        for i, v in enumerate(t):
-            if last is None or v - last >= interval_us:
-                keep[i] = True
-                last = v
-        return pdf.loc[keep, ["feed_id", "poll_id", "polled_at"]]
+def _spaced_events(interval_us: int):
+    """Keep the events that are due; rows come feed by feed and in order of time."""
+
+    def run(batches):
+        import pyarrow as pa
+
+        feed = last = None
+        for batch in batches:
+            due = []
+            for own, at in zip(batch.column("feed_id").to_pylist(), batch.column("t").to_pylist(), strict=True):
+                if own != feed:
+                    feed, last = own, None
+                due.append(at is None or last is None or at - last >= interval_us)
+                if due[-1]:
+                    last = at
+            yield batch.filter(pa.array(due, pa.bool_())).select(["feed_id", "poll_id", "polled_at"])
 
     return run
 
@@ -102,22 +93,17 @@ def throttle_alerts(events: DataFrame, interval_seconds: float = 600) -> DataFra
     """Emit an event when at least ``interval`` has passed since the last emitted one.
 
     The interval restarts at each emission, not at each event, so the rule is a
-    sequential scan.  But an event that follows the one before it by at least
-    the interval is always emitted, whatever came earlier, so a feed's events
-    split there into independent segments.  A running window numbers the
-    segments (a sorted, spillable pass, nothing gathered in memory), and the
-    scan runs as a grouped pandas function per segment: a run of events less
-    than one interval apart, one small row per event.
+    sequential scan.  Spark sorts the events of each feed, spilling to disk if
+    need be, and the scan remembers only the last emission, so a long history
+    takes no more memory than a short one.  Events without a time are emitted.
     """
     interval_us = int(round(interval_seconds * 1_000_000))
-    prepared = events.select("feed_id", "poll_id", "polled_at", F.unix_micros("polled_at").alias("t"))
+    events = events.select("feed_id", "poll_id", "polled_at")
     if interval_us <= 0:
-        return prepared.filter(F.lit(False)).select("feed_id", "poll_id", "polled_at")  # interval 0 emits nothing
-    w = Window.partitionBy("feed_id").orderBy("t", "poll_id")
-    gap = F.col("t") - F.lag("t").over(w)
-    starts = F.when(gap.isNull() | (gap >= F.lit(interval_us)), 1).otherwise(0)
-    segmented = prepared.withColumn("segment", F.sum(starts).over(w))
-    return segmented.groupBy("feed_id", "segment").applyInPandas(_throttle_group(interval_us), THROTTLE_SCHEMA)
+        return events.filter(F.lit(False))  # interval 0 emits nothing
+    timed = events.withColumn("t", F.unix_micros("polled_at"))
+    in_order = timed.repartition("feed_id").sortWithinPartitions("feed_id", "t", "poll_id")
+    return in_order.mapInArrow(_spaced_events(interval_us), events.schema)
 
 
 def poll_gaps(polls: DataFrame, threshold_seconds: int = 6 * 3600) -> DataFrame:
