@@ -464,5 +464,6 @@ def ingest_polls(inputs: Inputs) -> IngestResult:
 
 def write_records(result: IngestResult, records_path: str, quarantine_path: str) -> None:
     """Write the records table partitioned by feed, and the quarantine table."""
-    result.records.write.mode("errorifexists").partitionBy("feed_id").parquet(records_path)
+    by_feed = result.records.hint("rebalance", F.col("feed_id"))  # few files per feed; a large feed gets several tasks
+    by_feed.write.mode("errorifexists").partitionBy("feed_id").parquet(records_path)
     result.quarantine.write.mode("errorifexists").parquet(quarantine_path)

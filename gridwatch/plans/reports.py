@@ -18,8 +18,10 @@ from ..operators import monitor as M
 from ..operators import reconcile as B
 from ..operators import render as R
 from ..operators import retention as T
-from ..session import configure
+from ..session import configure, materialize
 from ..sources.tables import Inputs
+from .poll import new_work_folder
+from .service import OUTBOX_SCHEMA, append_new
 from .watch import WatchJob, canonical_of_key, runs_of
 
 
@@ -42,9 +44,12 @@ def latest_poll_job(spark: SparkSession, folder: str) -> WatchJob:
 # ---------------------------------------------------------------- ingest
 
 
-def poll_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+def poll_manifest_check(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The status of every poll; incomplete ones are written to the quarantine table ``output``, a new folder."""
     inp = job(spark, folder).inputs
-    return I.poll_manifest_check(inp.polls, inp.tabs, inp.cells)
+    check = materialize(I.poll_manifest_check(inp.polls, inp.tabs, inp.cells), "manifest-check")
+    I.write_incomplete_polls(check, output or new_work_folder(spark, "incomplete-polls"))
+    return check
 
 
 def select_named_sheet(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +91,15 @@ def assign_row_keys(spark: SparkSession, folder: str) -> DataFrame:
     return I.assign_row_keys(inp.tabs, inp.months)
 
 
-def ingest_polls(spark: SparkSession, folder: str) -> DataFrame:
-    return job(spark, folder).records
+def ingest_polls(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The records of every complete poll, from the table that this writes.
+
+    ``output``, a new folder, gets the tables ``records``, partitioned by feed, and ``quarantine``.
+    """
+    result = job(spark, folder).ingest
+    output = output or new_work_folder(spark, "ingested")
+    I.write_records(result, f"{output}/records", f"{output}/quarantine")
+    return spark.read.schema(result.records.schema).parquet(f"{output}/records").select(result.records.columns)
 
 
 def actionable_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,14 +263,19 @@ def order_notices(spark: SparkSession, folder: str) -> DataFrame:
     return R.delivery_order(d).select("feed_id", "poll_id", "row_key", "seq")
 
 
-def render_outbox(spark: SparkSession, folder: str) -> DataFrame:
+def render_outbox(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The outbox table ``output`` after the notices of each feed's first poll that it lacked were appended."""
     j = first_poll_job(spark, folder)
-    return j.outbox(j.first_run).drop("signature")
+    path = output or new_work_folder(spark, "outbox")
+    return append_new(j.outbox(j.first_run), path, "notice_id", OUTBOX_SCHEMA).drop("signature")
 
 
-def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Records with the watched column, good or rejected; rejected ones are written to ``output``, a new folder."""
     j = job(spark, folder)
-    return R.quarantine_records(j.records, j.config.watched_column)
+    flags = materialize(R.quarantine_records(j.records, j.config.watched_column), "record-flags")
+    R.write_quarantine(flags, output or new_work_folder(spark, "rejected-records"))
+    return flags
 
 
 def pending_notices(spark: SparkSession, folder: str) -> DataFrame:
@@ -623,28 +640,37 @@ def distinct_messages(spark: SparkSession, folder: str) -> DataFrame:
     return T.distinct_messages(job(spark, folder).inputs.messages)
 
 
-def purge_log(spark: SparkSession, folder: str, dry_run: bool = True, output: str | None = None) -> DataFrame:
+def purge_log(
+    spark: SparkSession, folder: str, dry_run: bool = True, output: str | None = None, **choice
+) -> DataFrame:
     """The deletion plan for one local day; without ``dry_run`` the purged log is written.
 
+    ``choice`` holds any of n, day, tz, bot_id and strict, as for ``retention.distinct_messages``.
     The purged log goes to ``output`` (a new folder; by default one inside the
     session's checkpoint folder), never over the input table.
     """
     msgs = job(spark, folder).inputs.messages
-    plan = T.distinct_messages(msgs)
+    plan = T.distinct_messages(msgs, **choice)
     if not dry_run:
-        from .poll import new_work_folder
-
         T.write_purged_log(msgs, plan, output or f"{new_work_folder(spark, 'purge')}/chat_messages")
     return plan
 
 
-def purge_summary(spark: SparkSession, folder: str) -> DataFrame:
+def purge_summary(spark: SparkSession, folder: str, **choice) -> DataFrame:
+    """Messages to delete per chat; ``choice`` as for ``purge_log``."""
     msgs = job(spark, folder).inputs.messages
-    return T.purge_summary(msgs, T.distinct_messages(msgs))
+    return T.purge_summary(msgs, T.distinct_messages(msgs, **choice))
 
 
-def purge_before_day(spark: SparkSession, folder: str) -> DataFrame:
-    return T.purge_before_day(job(spark, folder).inputs.messages)
+def purge_before_day(spark: SparkSession, folder: str, output: str | None = None, **choice) -> DataFrame:
+    """The deletion plan for everything before a day; the log without it is written to ``output``, a new folder.
+
+    ``choice`` holds any of cutoff, tz, bot_id and strict, as for ``retention.purge_before_day``.
+    """
+    msgs = job(spark, folder).inputs.messages
+    plan = materialize(T.purge_before_day(msgs, **choice), "purge-plan")
+    T.write_purged_log(msgs, plan, output or f"{new_work_folder(spark, 'purge')}/chat_messages")
+    return plan
 
 
 def chat_notice_reconciliation(spark: SparkSession, folder: str, window_seconds: int = B.WINDOW_SECONDS) -> DataFrame:
@@ -681,7 +707,6 @@ def resume_polls(spark: SparkSession, folder: str) -> DataFrame:
 def run_watcher(spark: SparkSession, folder: str) -> DataFrame:
     """Run the live service over everything available and return the notices it handed over."""
     from ..streaming import watch as W
-    from .poll import new_work_folder
     from .service import PollService
 
     work = new_work_folder(spark, "service")
@@ -704,7 +729,6 @@ def deliver_outbox(spark: SparkSession, folder: str) -> DataFrame:
 def watch_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Run the watcher over everything available and return its committed decisions."""
     from ..streaming import watch as W
-    from .poll import new_work_folder
 
     work = new_work_folder(spark, "watch")
     W.watch_snapshots(spark, folder, work).awaitTermination()
@@ -714,7 +738,6 @@ def watch_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run continuous ingest over everything available and return the appended records."""
     from ..streaming import watch as W
-    from .poll import new_work_folder
 
     work = new_work_folder(spark, "ingest")
     W.ingest_stream(spark, folder, work).awaitTermination()

@@ -150,6 +150,36 @@ def test_sinks_write_what_the_reports_return(spark):
     assert spark.read.parquet(f"{work}/rejected").count() == flags.filter(F.col("error").isNotNull()).count()
 
 
+def test_reports_write_their_tables(spark):
+    folder, work = data_dir("odd"), poll.new_work_folder(spark, "test-outputs")
+
+    def written(name):
+        return spark.read.parquet(f"{work}/{name}")
+
+    records = reports.ingest_polls(spark, folder, f"{work}/ingest")
+    assert written("ingest/records").count() == records.count() == I.ingest_polls(Inputs(spark, folder)).records.count() > 0
+    assert written("ingest/quarantine").columns == ["feed_id", "poll_id", "reason"]
+    check = reports.poll_manifest_check(spark, folder, f"{work}/incomplete")
+    assert written("incomplete").count() == check.filter("status = 'incomplete'").count()
+    flags = reports.quarantine_records(spark, folder, f"{work}/rejected")
+    assert written("rejected").count() == flags.filter("error is not null").count()
+    for _ in range(2):  # the second run adds nothing
+        notices = reports.render_outbox(spark, folder, f"{work}/outbox")
+    assert written("outbox").count() == notices.select("notice_id").distinct().count() > 0
+
+
+def test_purges_of_chosen_days_write_the_log_without_them(spark):
+    folder, work = data_dir("sf0.001"), poll.new_work_folder(spark, "test-purges")
+    messages = Inputs(spark, folder).messages
+    early = reports.purge_before_day(spark, folder, f"{work}/early", cutoff="2026-03-20")
+    day = reports.purge_log(spark, folder, dry_run=False, output=f"{work}/day", n=None, day="2026-03-17")
+    assert early.filter("day >= '2026-03-20'").count() == 0
+    for plan, name in ((early, "early"), (day, "day")):
+        planned = {(r.chat_id, r.mid) for r in plan.collect()}
+        want = [r.seq for r in messages.collect() if r.body is None or (r.chat_id, r.body.mid) not in planned]
+        assert planned and sorted(r.seq for r in spark.read.parquet(f"{work}/{name}").collect()) == sorted(want)
+
+
 def test_logged_outcomes_replay_every_attempt(spark):
     notices = [("a", {1: False, 2: False, 3: True}), ("b", {1: False, 2: False}), ("c", None), ("d", {2: False})]
     outbox = spark.createDataFrame(

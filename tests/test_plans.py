@@ -16,7 +16,11 @@ def physical(df) -> str:
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_row_python_and_no_global_shuffle(spark, name):
-    plan = physical(getattr(reports, name)(spark, data_dir("sf0.001")))
+    if name == "render_outbox":  # the report reads back the table that it wrote
+        job = reports.first_poll_job(spark, data_dir("sf0.001"))
+        plan = physical(job.outbox(job.first_run))
+    else:
+        plan = physical(getattr(reports, name)(spark, data_dir("sf0.001")))
     assert "BatchEvalPython" not in plan
     assert "SinglePartition" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
