@@ -15,16 +15,18 @@ from gridwatch.llm.texts import map_texts, read_corpus
 
 LEVEL = 3
 #: Least size in UTF-8 bytes, and the lowest and highest ratio of compressed size to size, from long to short texts.
+#: From 256 bytes on the highest lies below base64, which has 0.75 in long texts, and above dense prose such as Chinese.
 WHOLE_BANDS = (
     (65536, 0.22, 0.70),
     (8192, 0.26, 0.72),
-    (1024, 0.30, 0.78),
-    (256, 0.36, 0.90),
+    (1024, 0.30, 0.74),
+    (512, 0.36, 0.78),
+    (256, 0.36, 0.82),
     (128, 0.40, 1.05),
     (0, 0.0, float("inf")),  # the frame around a shorter text outweighs it, so nothing can be told
 )
 CHUNK_BYTES = 2048
-CHUNK_BAND = (0.28, 0.80)
+CHUNK_BAND = (0.28, 0.72)  # base64 has 0.77, dense prose up to 0.66
 #: A text fails if more than this part of its full chunks lies outside the band.
 MOST_BAD_CHUNKS = 0.2
 SYMBOLS = b"#*$%&|<>"

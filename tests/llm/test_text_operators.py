@@ -1,4 +1,6 @@
+import base64
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -93,6 +95,30 @@ def test_text_rules_equal_plain_counts(spark, tmp_path):
         assert not (r.base_failed and r.kept)
 
 
+def varied_prose(seed: int, size: int) -> str:
+    """Text of ``size`` characters from 4000 invented words, which compresses like real prose."""
+    draw = random.Random(seed)
+    words = ["".join(draw.choice("bdfklmnprstv") + draw.choice("aeiou") for _ in range(draw.randint(1, 4))) for _ in range(4000)]
+    return " ".join(draw.choice(words) for _ in range(size))[:size]
+
+
+def kept_texts(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "key int, text string")
+    return [r.kept for r in sorted(text_rules.check_texts(docs).collect(), key=lambda r: r.key)]
+
+
+def test_encoded_data_is_rejected_at_any_length(spark):
+    draw = random.Random(4)
+
+    def encoded(size):  # random bytes made up for the test, in lines of 48 signs
+        return re.sub("(.{48})", r"\1\n", base64.b64encode(draw.randbytes(size)).decode())[:size]
+
+    sizes = (600, 1000, 1100, 2100, 2500, 4096, 8000, 8200, 70_000)
+    assert kept_texts(spark, [varied_prose(size, size) for size in (*sizes, 200_000)]) == [True] * 10
+    assert kept_texts(spark, [encoded(size) for size in sizes]) == [False] * 9
+    assert kept_texts(spark, [varied_prose(1, 100_000) + "\n" + encoded(100_000)]) == [False]
+
+
 def test_fingerprints_of_edited_copies(spark, tmp_path):
     rows = {r.doc_id: r.text or "" for r in documents(spark).where("doc_id is not null").collect()}
     docs = documents(spark).where("doc_id is not null").dropDuplicates(["doc_id"])
