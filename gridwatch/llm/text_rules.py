@@ -27,7 +27,7 @@ WHOLE_BANDS = (
 )
 CHUNK_BYTES = 2048
 CHUNK_BAND = (0.28, 0.72)  # base64 has 0.77, dense prose up to 0.66
-#: A text fails if more than this part of its full chunks lies outside the band.
+#: A text fails if more than this part of its chunks lies outside the band.
 MOST_BAD_CHUNKS = 0.2
 SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS = 10
@@ -76,8 +76,10 @@ def _rules():
 
         ratio = len(compressor.compress(data)) / len(data) if data else 0.0
         low, high = next((low, high) for least, low, high in WHOLE_BANDS if len(data) >= least)
-        full = [data[at : at + CHUNK_BYTES] for at in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-        sizes = [len(compressor.compress(chunk)) / CHUNK_BYTES for chunk in full]
+        starts = list(range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES))
+        if starts and len(data) % CHUNK_BYTES:
+            starts.append(len(data) - CHUNK_BYTES)  # the end of the text, overlapping the chunk before
+        sizes = [len(compressor.compress(data[at : at + CHUNK_BYTES])) / CHUNK_BYTES for at in starts]
         bad = sum(not CHUNK_BAND[0] <= size <= CHUNK_BAND[1] for size in sizes) / max(len(sizes), 1)
         kept = not failed and low <= ratio <= high and bad <= MOST_BAD_CHUNKS
         symbols = len(data) - len(data.translate(None, SYMBOLS))

@@ -119,6 +119,13 @@ def test_encoded_data_is_rejected_at_any_length(spark):
     assert kept_texts(spark, [varied_prose(1, 100_000) + "\n" + encoded(100_000)]) == [False]
 
 
+def test_noise_at_the_end_of_a_text_is_rejected(spark):
+    draw = random.Random(5)
+    noise = "".join(chr(draw.randrange(33, 127)) for _ in range(2047))  # made up for the test
+    head = varied_prose(6, 2048)
+    assert kept_texts(spark, [head + varied_prose(7, 2047), head + noise, head + "ab " * 682]) == [True, False, False]
+
+
 def test_fingerprints_of_edited_copies(spark, tmp_path):
     rows = {r.doc_id: r.text or "" for r in documents(spark).where("doc_id is not null").collect()}
     docs = documents(spark).where("doc_id is not null").dropDuplicates(["doc_id"])
