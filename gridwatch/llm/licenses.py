@@ -68,8 +68,9 @@ def _rarest_first(words: DataFrame, notices) -> dict[str, int]:
 def match_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """The notices that documents (key, text) contain: key, block, label, containment (``CONTAINMENT`` to 1).
 
-    One row per block and license.  Where a block and its neighbours match several notices, such as versions of one
-    license, only the best match counts.  Null and empty texts match none.
+    One row per block and license.  Versions of one license differ in a word or two, so the notice of one also matches
+    the others.  A match is left out if the same or a neighbouring block matches another license better and that notice
+    has all the words found for this one; any other match stands.  Null and empty texts match none.
     """
     spark = docs.sparkSession
     words = docs.select("key", words_of(F.col("text")).alias("_words"))
@@ -120,8 +121,17 @@ def match_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
         .where(shared >= F.col("needed"))
     )
     around = Window.partitionBy("key").orderBy("block").rangeBetween(-1, 1)
-    matches = pairs.select("key", "block", "label", (shared / F.size("notice")).alias("containment")).distinct()
-    return matches.withColumn("_best", F.max("containment").over(around)).where("containment = _best").drop("_best")
+    found = pairs.select(
+        "key", "block", "label", "notice", (shared / F.size("notice")).alias("containment"),
+        F.array_intersect("notice", "tokens").alias("_found"),
+    ).withColumn("_around", F.collect_set(F.struct("label", "containment", "notice")).over(around))
+
+    def explains(other: Column) -> Column:
+        better = (other["label"] != F.col("label")) & (other["containment"] > F.col("containment"))
+        return better & (F.size(F.array_except("_found", other["notice"])) == 0)
+
+    matches = found.where(~F.exists("_around", explains))
+    return matches.groupBy("key", "block", "label").agg(F.max("containment").alias("containment"))
 
 
 def find_phrases(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFrame:

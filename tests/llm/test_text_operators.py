@@ -67,17 +67,37 @@ def test_notices_equal_a_comparison_of_all_blocks(spark):
     want = set()
     for key, text in enumerate(texts):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
-        best = {}
+        found = []
         for block, at in enumerate(range(0, max(len(words), 1), 18)):
             own = set(words[at : at + 36])
             for label, notice in licenses.NOTICES:
                 part = len(own & set(notice.split())) / len(set(notice.split()))
                 if part >= 0.9 - 1e-9:
-                    best[block, label] = max(part, best.get((block, label), 0))
-        want |= {(key, label) for (block, label), part in best.items() if part >= max(p for (b, _), p in best.items() if abs(b - block) <= 1)}
+                    found.append((block, label, part, own & set(notice.split()), set(notice.split())))
+        want |= {
+            (key, label)
+            for block, label, part, own, _ in found
+            if not any(abs(b - block) <= 1 and other != label and p > part and own <= notice for b, other, p, _, notice in found)
+        }
     assert got == want and {(i, label) for i, (label, _) in enumerate(licenses.NOTICES)} <= got
 
 
+def test_notices_side_by_side_are_all_found(spark):
+    notices = dict(reversed(licenses.NOTICES))  # the first one of each license
+    mit, gpl_2, gpl_3 = notices["mit"].replace("hereby", "herewith"), notices["gpl-2"], notices["gpl-3"]
+    texts = {
+        f"{mit} {gpl_3}": {"mit", "gpl-3"},
+        f"{gpl_3} {prose(1, 9)} {mit}": {"mit", "gpl-3"},
+        f"{gpl_2.replace('work', 'program')} {gpl_3}": {"gpl-2", "gpl-3"},
+        f"{prose(2, 30)} {gpl_3} {prose(3, 30)}": {"gpl-3"},
+        f"{prose(2, 30)} {gpl_2} {prose(3, 30)}": {"gpl-2"},
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "key int, text string")
+    rows = licenses.match_notices(docs).collect()
+    assert [{r.label for r in rows if r.key == key} for key in range(len(texts))] == list(texts.values())
+    assert len({(r.key, r.block, r.label) for r in rows}) == len(rows)
+
+
 def test_text_rules_equal_plain_counts(spark, tmp_path):
     texts = odd_texts()
     for r in text_rules.text_rules(spark, folder_with(spark, tmp_path, documents(spark))).collect():
