@@ -45,7 +45,8 @@ class _RepeatedSpace(Exception):
 class PieceEncoder(dict):
     """Encodes texts to little-endian unsigned 32-bit ids; as a dict it holds the ids of pieces already seen.
 
-    Strings of special tokens inside a text are ordinary text.
+    As in the tokenizer itself, the string of an added token such as ``<|endoftext|>`` inside a text gives that token's id.
+    The text is cut there first; pieces never hold one.
     """
 
     def __init__(self, vocabulary: str):
@@ -54,7 +55,10 @@ class PieceEncoder(dict):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        added = {token.content: at for at, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._added = {token: array("I", [at]).tobytes() for token, at in added.items()}
+        longest_first = sorted(map(re.escape, added), key=len, reverse=True)
+        self._at_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._model = self._tokenizer.model
         self._newline = self._ids("\n")
         self._folds = self._ids(" A") == self._ids("a")  # the vocabulary ignores case and white space
@@ -89,6 +93,10 @@ class PieceEncoder(dict):
         """The ids of the whole ``text``."""
         if len(self) > KEPT_PIECES:
             self.clear()
+        parts = self._at_added.split(text)  # every second part is an added token
+        return b"".join(self._added[part] if at % 2 else self._ids_of_text(part) for at, part in enumerate(parts))
+
+    def _ids_of_text(self, text: str) -> bytes:
         if _MARK not in text:
             try:
                 return b"".join(map(self.__getitem__, text.replace(" ", "\x00 ").split(_MARK)))

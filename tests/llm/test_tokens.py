@@ -12,7 +12,6 @@ from gridwatch.llm.tokens import PieceEncoder, tokenizer_json
 
 def plain(name):
     tokenizer = Tokenizer.from_str(tokenizer_json(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -24,6 +23,8 @@ def test_pieces_give_the_ids_of_the_whole_text():
     draw = random.Random(1)
     texts = [t or "" for t in odd_texts()]
     texts += ["".join(draw.choice(" \n\t.,ab1'sé_# ́") for _ in range(draw.randrange(40))) for _ in range(3000)]
+    signs = ["<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "<|", " ", "\n", "end", " start", "."]
+    texts += ["end <|endoftext|> start", *("".join(draw.choices(signs, k=draw.randrange(8))) for _ in range(1000))]
     for name in (token_store.VOCABULARY, packing.VOCABULARY):
         encoder, whole = PieceEncoder(tokenizer_json(name)), plain(name)
         assert [t for t in texts if encoder.encode(t) != raw(whole(t))] == []
