@@ -7,8 +7,6 @@ sequence length, finds that sequence in as many steps as the length has bits.
 
 from __future__ import annotations
 
-import zlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +64,9 @@ def best_fit(lengths, capacity: int = SEQUENCE_TOKENS):
 
 
 def tokenize_pieces(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
-    """Replace the column ``text`` by one row per piece: piece, start, length, ids_crc32.
+    """Replace the column ``text`` by one row per piece: piece, start, length, ids.
 
-    Every document ends with ``end_id``, so null and empty texts have one piece of length 1.
+    ``ids`` holds the piece's token ids as little-endian unsigned 32-bit numbers.  Every document ends with ``end_id``, so null and empty texts have one piece of length 1.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # 1 to 2 MB
     step = 4 * SEQUENCE_TOKENS
@@ -78,11 +76,11 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> D
 
         def pieces(text):
             ids = encoder.encode(text or "") + end
-            return ([(at // 4, min(step, len(ids) - at) // 4, zlib.crc32(ids[at : at + step])) for at in range(0, len(ids), step)],)
+            return ([(at // 4, min(step, len(ids) - at) // 4, ids[at : at + step]) for at in range(0, len(ids), step)],)
 
         return lambda texts: map(pieces, texts)
 
-    found = map_texts(docs, make, "_pieces array<struct<start: bigint, length: bigint, ids_crc32: bigint>>")
+    found = map_texts(docs, make, "_pieces array<struct<start: bigint, length: bigint, ids: binary>>")
     kept = [name for name in docs.columns if name != "text"]
     return found.select(*kept, F.posexplode("_pieces").alias("piece", "_piece")).select(*kept, "piece", "_piece.*")
 
@@ -106,11 +104,21 @@ def pack(pieces: DataFrame) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Tokenize and pack all documents; one row per piece, with its place in its document and in its sequence."""
-    return pack_documents(spark, read_corpus(spark, folder), folder, tokenizers)
+    """Tokenize and pack all documents; one row per piece, with its place in its document and in its sequence.
+
+    The ids are given as their CRC-32; ``pack_documents`` returns them.
+    """
+    packed = pack_documents(spark, read_corpus(spark, folder), folder, tokenizers)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Tokenize and pack ``docs`` (doc_id, text; other columns are ignored).  See ``packed_pieces``."""
+    """Tokenize and pack ``docs`` (doc_id, text; other columns are ignored).
+
+    One row per piece: doc_id, piece, start, length, ids, sequence_id, offset.  A sequence is the ids of its pieces in the
+    order of their offsets.
+    """
     pieces = tokenize_pieces(docs.select("doc_id", "text"), tokenizer_json(VOCABULARY, tokenizers))
     return pack(pieces)

@@ -177,3 +177,4 @@ def test_pipeline_ends_in_full_sequences(spark, tmp_path):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert rows and all(r.doc_id % 4 > 0 for r in rows if r.doc_id not in (None,))
     assert max(r.offset + r.length for r in rows) <= 4096
+    assert all(len(r.ids) == 4 * r.length for r in rows)

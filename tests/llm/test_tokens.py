@@ -84,3 +84,17 @@ def test_packed_pieces_hold_all_tokens(spark, tmp_path):
             end += length
         assert end <= 4096
     assert packing.pack_documents(spark, docs.limit(0), "").count() == 0
+
+
+def test_packed_sequences_can_be_read_back(spark):
+    docs = documents(spark)
+    encode, want, got = plain(packing.VOCABULARY), [], defaultdict(bytes)
+    rows = packing.pack_documents(spark, docs, "").collect()
+    for r in docs.collect():
+        ids = raw([*encode(r.text), 1])
+        want += [(r.doc_id, at // 4, ids[at : at + 4 * 4096]) for at in range(0, len(ids), 4 * 4096)]
+    assert sorted(((r.doc_id, r.start, bytes(r.ids)) for r in rows), key=str) == sorted(want, key=str)
+    for r in sorted(rows, key=lambda r: r.offset):
+        assert len(got[r.sequence_id]) == 4 * r.offset and len(r.ids) == 4 * r.length
+        got[r.sequence_id] += r.ids
+    assert all(0 < len(ids) <= 4 * 4096 for ids in got.values())
