@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridwatch.llm.positions import CELLS, running_total, source_key
 from gridwatch.llm.texts import read_corpus
+from gridwatch.session import materialize
 
 SHARDS = 40
 SEED = 7
@@ -21,11 +22,11 @@ def interleave(rows: DataFrame, shards: int, seed: int = SEED) -> DataFrame:
 
     Shards differ by one row at most.  A null source is a source of its own.  Rows equal in doc_id are put in the
     order of their hashed columns; rows equal in every column are alike, so it does not matter which comes first.
-    Columns named shard or slot are replaced; all others stay.
+    Columns named shard or slot are replaced; all others stay.  A last column ``_number`` has no part in the shuffle.
     """
     shuffled = (
         rows.withColumn("_source", source_key(F.col("source")))
-        .withColumn("_shuffled", F.xxhash64(F.lit(seed), *rows.columns))
+        .withColumn("_shuffled", F.xxhash64(F.lit(seed), *(c for c in rows.columns if c != "_number")))
         .withColumn("_cell", F.pmod(F.xxhash64("_shuffled"), F.lit(CELLS)).cast("int"))
     )
     order = ["_shuffled", *(c for c, kind in rows.dtypes if not kind.startswith("map"))]
@@ -49,23 +50,32 @@ def interleave(rows: DataFrame, shards: int, seed: int = SEED) -> DataFrame:
     return placed.withColumn("shard", shard).withColumn("slot", F.col("_at") - first).select(*kept, "shard", "slot")
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
-    """Write the documents as one folder per shard, in slot order; a large shard becomes several ordered files.
+def _sized(docs: DataFrame, *more: str) -> DataFrame:
+    text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
+    size = (F.octet_length(text) + 16).cast("bigint")
+    return docs.select("doc_id", "source", size.alias("size"), F.crc32(text).alias("text_crc32"), *more)
+
+
+def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
+    """Write documents (doc_id, source, text and any others) as one folder per shard, in slot order.
 
-    ``path`` must not exist yet.
+    They get the places that ``shard_documents`` gives.  Rows are numbered, and the numbers written with them, so null
+    and repeated ids make no difference.  A large shard becomes several ordered files.  ``path`` must not exist yet.
     """
-    found = docs.join(placed.select("doc_id", "shard", "slot"), "doc_id")
+    numbered = materialize(
+        docs.select(F.struct(*docs.columns).alias("_row"), F.monotonically_increasing_id().alias("_number")), "numbered"
+    )
+    rows = numbered.select("_row.doc_id", "_row.source", "_row.text", "_number")
+    placed = interleave(_sized(rows, "_number"), shards).select("_number", "shard", "slot")
+    kept = [F.col(f"_row.`{name}`") for name in docs.columns if name not in ("shard", "slot")]
+    found = numbered.join(placed, "_number").select(*kept, "shard", "slot")
     ordered = found.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
 
 def shard_documents(spark: SparkSession, folder: str, shards: int = SHARDS) -> DataFrame:
     """The shard and slot of every document, with its size (UTF-8 bytes and 16 more) and the CRC-32 of its text."""
-    docs = read_corpus(spark, folder)
-    text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
-    sized = docs.select(
-        "doc_id", "source", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
-    )
+    sized = _sized(read_corpus(spark, folder))
     return interleave(sized, shards).select(
         "doc_id",
         "size",

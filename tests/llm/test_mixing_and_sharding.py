@@ -73,8 +73,11 @@ def test_every_shard_matches_the_mixture(spark):
 
 
 def test_sharded_files_hold_all_documents(spark, tmp_path):
-    docs = documents(spark, [prose(i, 5) for i in range(30)]).where("doc_id is not null").dropDuplicates(["doc_id"])
-    placed = sharding.interleave(docs.select("doc_id", "source"), 4)
-    sharding.write_shards(docs.select("doc_id", "text"), placed, f"{tmp_path}/shards")
-    assert spark.read.parquet(f"{tmp_path}/shards").groupBy("shard").count().count() == 4
-    assert spark.read.parquet(f"{tmp_path}/shards").count() == 30
+    docs = documents(spark, [None, *(prose(i, 5) for i in range(30))])  # with null ids and a repeated row
+    sharding.write_shards(docs, f"{tmp_path}/shards", 4)
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    kept = [name for name in docs.columns if name != "shard"]
+    assert sorted(map(str, written.select(kept).collect())) == sorted(map(str, docs.select(kept).collect()))
+    placed = sharding.shard_documents(spark, folder_with(spark, tmp_path, docs), 4)
+    places = [sorted(map(str, rows.select("doc_id", "shard", "slot").collect())) for rows in (written, placed)]
+    assert places[0] == places[1] and written.select("shard").distinct().count() == 4
