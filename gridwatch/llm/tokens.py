@@ -12,7 +12,11 @@ import os
 import re
 import sys
 from array import array
+from collections.abc import Callable
 from types import ModuleType
+from typing import TypeVar
+
+T = TypeVar("T")
 
 #: Pieces whose ids a worker keeps (about 250 bytes each); beyond it the worker forgets them all and starts again.
 KEPT_PIECES = 800_000
@@ -111,13 +115,18 @@ class PieceEncoder(dict):
             return self._ids(segment)
 
 
-def worker_encoder(vocabulary: str) -> PieceEncoder:
-    """The Python worker's encoder for ``vocabulary``, with the pieces that its earlier tasks have met.
+def kept_in_worker(key: object, make: Callable[[], T]) -> T:
+    """What ``make`` returned when this Python worker first asked for ``key``.
 
-    Functions reach a worker anew with every task, so the encoder is kept under a module name of its own.
+    Functions reach a worker anew with every task, so the results are kept under a module name of their own.
     """
     kept = sys.modules.setdefault("_kept_encoders", ModuleType("_kept_encoders"))
-    name = f"encoder_{hash(vocabulary)}"
+    name = f"encoder_{hash(key)}"
     if not hasattr(kept, name):
-        setattr(kept, name, PieceEncoder(vocabulary))
+        setattr(kept, name, make())
     return getattr(kept, name)
+
+
+def worker_encoder(vocabulary: str) -> PieceEncoder:
+    """The Python worker's encoder for ``vocabulary``, with the pieces that its earlier tasks have met."""
+    return kept_in_worker(vocabulary, lambda: PieceEncoder(vocabulary))
