@@ -26,8 +26,11 @@ KEPT_CHARS = 64
 # A text may be cut before a space that stands between two visible characters: no pre-token spans that place.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _MARK = "\x00"
-# Letters without marks of their own.  A run of them, with a space before it or not, is one pre-token.
-_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿА-яЁё]+")
+# A run of letters without marks of their own, with a space before it or not, is one pre-token.  ASCII signs other than an
+# apostrophe are another one behind it.
+_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿА-яЁё]+)([!-&(-/:-@\[-`{-~]*)")
+# White space for Python that is not for the vocabularies.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 # Byte-level vocabularies write a byte that has no visible Latin-1 sign as one of the signs from code point 256 on.
 _HIDDEN = [byte for byte in range(256) if byte < 33 or 126 < byte < 161 or byte == 173]
 _SIGNS = {byte: 256 + at for at, byte in enumerate(_HIDDEN)}
@@ -68,13 +71,17 @@ class PieceEncoder(dict):
         self._folds = self._ids(" A") == self._ids("a")  # the vocabulary ignores case and white space
 
     def __missing__(self, piece: str) -> bytes:
+        if match := _WORD.fullmatch(piece):
+            word, signs = match.groups()
+            ids = self[word] + self[signs] if signs else self._ids_of_word(word)
+            if len(piece) <= KEPT_CHARS:
+                self[piece] = ids
+            return ids
         if piece[-1:].isspace() or piece[1:2].isspace():
             raise _RepeatedSpace
         line, newline, rest = piece.partition("\n")
         if newline and not line[-1:].isspace() and not rest[:1].isspace():
             ids = self[line] + self._newline + self[rest]  # a single line break is a pre-token of its own
-        elif _WORD.fullmatch(piece):
-            ids = self._ids_of_word(piece)
         elif piece[-1:] in (".", ",") and piece[-2:-1].lower().isalnum():
             ids = self[piece[:-1]] + self[piece[-1]]  # after a letter or digit it is a pre-token of its own
         else:
@@ -89,7 +96,9 @@ class PieceEncoder(dict):
     def _ids_of_word(self, word: str) -> bytes:
         """As ``_ids``, without looking for pre-tokens first, which takes longer than the rest."""
         if self._folds:
-            word = word.lstrip(" ").lower()
+            lowered = word.lstrip(" ").lower()
+            if lowered != word:
+                return self[lowered]
         signs = word.encode().decode("latin-1").translate(_SIGNS)
         return array("I", [token.id for token in self._model.tokenize(signs)]).tobytes()
 
@@ -101,6 +110,8 @@ class PieceEncoder(dict):
         return b"".join(self._added[part] if at % 2 else self._ids_of_text(part) for at, part in enumerate(parts))
 
     def _ids_of_text(self, text: str) -> bytes:
+        if self._folds and not _SEPARATORS.search(text):
+            return b"".join(map(self.__getitem__, text.split()))
         if _MARK not in text:
             try:
                 return b"".join(map(self.__getitem__, text.replace(" ", "\x00 ").split(_MARK)))
