@@ -41,6 +41,7 @@ def write_pages(pages: DataFrame, folder: str) -> None:
     groups = long_enough.groupBy("_digest").agg(F.max("page_id").alias("_refers_to"), F.count("*").alias("_pages"))
     shared = groups.where("_pages > 1").select("_digest", "_refers_to")
     revisits = long_enough.join(shared, "_digest").where("page_id != _refers_to").select("page_id", "_refers_to")
+    revisits = materialize(revisits, "revisits")  # with its size known, a short list does not make Spark shuffle the pages
 
     answer = F.concat(
         F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "),
