@@ -1,20 +1,13 @@
 """Structured Streaming jobs over the poll manifest.
 
-The manifest row of a poll is written after its tabs and grid rows, so it is
-the signal that a snapshot is complete.  Both jobs read the manifest as a file
-stream and do their work in ``foreachBatch``: per-row streaming state could
-see neither other rows of the poll (needed for the catch-up gate) nor rows
-that vanished (needed for removals), so each micro-batch runs the batch
-operators over the polls it brought.
-
-Exactly-once output: every attempt at a micro-batch writes its tables under
-fresh folders named by the batch id and an attempt token, then commits a new
-version of a ``VersionedStore`` whose ``progress`` table lists the batch ids
-and the attempt that covers each.  A batch that was already committed is
-skipped when Spark replays it after a restart; a batch that died before its
-commit is recomputed into new folders, and the dead attempt's files are simply
-never read.  Nothing is overwritten or deleted.  Readers only take the attempt
-folders listed in the latest committed version.
+The manifest row of a poll is written after its tabs and grid rows, so it is the signal that a snapshot is complete.  All
+jobs read the manifest as a file stream and ingest the polls of a micro-batch with the batch operators.
+
+* ``watch_snapshots`` decides them with keyed state that Spark keeps per feed.
+* ``run_watcher`` sends their notices, and lets the answers decide what is stored.
+* ``ingest_stream`` only keeps their records.  Every attempt at a micro-batch writes fresh folders named by the batch id and
+  an attempt token, then commits a version of a ``VersionedStore`` whose ``progress`` table lists the attempt that covers
+  each batch.  A committed batch is skipped when Spark replays it after a restart; files of a dead attempt are never read.
 """
 
 from __future__ import annotations
@@ -23,28 +16,24 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.presets import WatchConfig
+from ..functions.text import clean, nfkc
 from ..operators import changes as C
 from ..operators import ingest as I
+from ..operators import render as R
 from ..operators.delivery import Transport
 from ..plans.service import PollService, append_new
 from ..plans.watch import WatchJob
-from ..session import configure
-from ..sources.store import VersionedStore
+from ..session import configure, materialize
+from ..sources.store import VersionedStore, path_exists
 from ..sources.tables import SCHEMAS, Inputs, table_path
+from .feed_state import ARRIVED_SCHEMA, DECIDED_SCHEMA, FeedWatcher
 
-STATE_SCHEMA = (
-    "feed_id bigint, row_key string, sheet_name string, row_number bigint, command string, "
-    "sheet_order bigint, last_seen_at timestamp"
-)
-META_SCHEMA = (
-    "feed_id bigint, recorded_source string, meta_initialized boolean, meta_canonical boolean, "
-    "last_polled_at timestamp"
-)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 PROGRESS_SCHEMA = "batch_id bigint, attempt string"
-SEEN_SCHEMA = "poll_id bigint, feed_id bigint, polled_at timestamp, received_at timestamp, status string"
 ARRIVAL_SCHEMA = SCHEMAS["sheet_polls"] + ", status string"
 ARRIVAL_COLUMNS = ["poll_id", "feed_id", "source_id", "polled_at", "received_at", "status"]
 DECISION_COLUMNS = ["feed_id", "poll_id", "row_key", "signature", "action"]
@@ -126,63 +115,43 @@ def _arrivals(batch: DataFrame, seen: DataFrame | None, meta: DataFrame) -> Data
     ).drop("last_polled_at")
 
 
-def _apply_batch(spark: SparkSession, inputs_folder: str, progress: _Progress, config: WatchConfig, batch: DataFrame, batch_id: int) -> None:
-    if progress.done(batch_id):
-        return
-    base = Inputs(spark, inputs_folder)
-    state = progress.store.read("state", STATE_SCHEMA)
-    meta = progress.store.read("feed_meta", META_SCHEMA)
-    if state is None:
-        state = base.state.select(*C.STATE_COLUMNS)
-        meta = C.initial_meta(base.bindings).withColumn("last_polled_at", F.lit(None).cast("timestamp"))
-    seen_before = progress.store.read("seen", SEEN_SCHEMA)
-
-    arrived = _arrivals(batch, seen_before, meta)
-    arrived_path = progress.batch_folder("arrivals", batch_id)
-    arrived.write.mode("errorifexists").parquet(arrived_path)
-    arrived = spark.read.parquet(arrived_path)
-    accepted = arrived.filter(F.col("status") == "processed").drop("status")
-
-    job = WatchJob(base.with_polls(accepted), config)
-    sequence = C.all_sequence(accepted)
-    start = C.prepared_state(state, meta, base.months)
-    run = C.run_steps(job.signed, sequence, start, meta, config.policy, send_log=base.send_log)
-
-    decisions = run.decisions.select(
-        "feed_id", "poll_id", "row_key", "signature",
-        F.when((F.col("action") == "send") & F.col("failed"), "send_failed")
-        .when(F.col("action") == "send", "sent")
-        .otherwise(F.col("action"))
-        .alias("action"),
-    )
-    decisions.write.mode("errorifexists").parquet(progress.batch_folder("decisions", batch_id))
+def _write_arrivals(inputs: Inputs, config: WatchConfig, batch: DataFrame, path: str) -> None:
+    """Ingest the polls of a micro-batch and append their actionable rows, signed and rendered, to the table at ``path``.
 
-    last = run.steps.filter(F.col("next_poll_id").isNull()).select("feed_id", "poll_id")
-    stored = run.decisions.join(last, ["feed_id", "poll_id"]).select(
-        "feed_id", "row_key", "sheet_name", "row_number", F.col("stored_command").alias("command"),
-        "sheet_order", F.col("polled_at").alias("last_seen_at"),
-    )
-    polled_feeds = run.steps.select("feed_id").distinct()
-    next_state = stored.unionByName(state.join(polled_feeds, "feed_id", "left_anti").select(*C.STATE_COLUMNS))
-
-    src = F.when(F.col("polled_source") != "", F.col("polled_source"))
-    per_feed = run.steps.groupBy("feed_id").agg(
-        F.max(F.when(src.isNotNull(), F.struct("polled_at", src.alias("src")))).alias("s"),
-        F.max("polled_at").alias("polled_last"),
+    A poll lies in one file, so a reader finds all of it or nothing.  Repeating a batch appends its polls again; the
+    stateful stream behind it takes each poll once.
+    """
+    polls = batch.dropDuplicates(["poll_id"])
+    job = WatchJob(inputs.with_polls(polls), config)
+    rows = R.render_rows(job.signed, config.brand).join(C.failed_deliveries(inputs.send_log), ["poll_id", "row_key"], "left")
+    rows = rows.withColumn("undelivered", F.coalesce("failed", F.lit(False))).drop("sheet_id", "sheet_name")
+    unreadable = job.failed_loads.select("poll_id", F.lit(True).alias("_unreadable"))
+    manifest = polls.join(unreadable, "poll_id", "left").select(
+        "feed_id", "poll_id",
+        F.unix_micros("polled_at").alias("polled_at"),
+        F.unix_micros("received_at").alias("received_at"),
+        clean("source_id").alias("source"),
+        F.coalesce("_unreadable", F.lit(False)).alias("unreadable"),
     )
-    next_meta = (
-        meta.join(per_feed, "feed_id", "full")
-        .select(
-            "feed_id",
-            F.coalesce(F.col("s.src"), F.col("recorded_source")).alias("recorded_source"),
-            F.when(F.col("polled_last").isNotNull(), F.lit(True)).otherwise(F.coalesce("meta_initialized", F.lit(False))).alias("meta_initialized"),
-            F.when(F.col("polled_last").isNotNull(), F.lit(True)).otherwise(F.coalesce("meta_canonical", F.lit(True))).alias("meta_canonical"),
-            F.greatest("polled_last", "last_polled_at").alias("last_polled_at"),
-        )
+    arrived = manifest.join(rows, ["feed_id", "poll_id"], "left").select(*_names(ARRIVED_SCHEMA))
+    arrived.repartition("feed_id", "poll_id").write.option("maxRecordsPerFile", 0).mode("append").parquet(path)
+
+
+def _stored_feeds(inputs: Inputs) -> DataFrame:
+    """What is stored about every feed before the stream's first poll, one row per feed."""
+    meta = C.initial_meta(inputs.bindings)
+    state = C.prepared_state(inputs.state, meta, inputs.months).withColumn("resigned", nfkc(clean("command")))
+    commands = state.groupBy("feed_id").agg(F.collect_list(F.struct("row_key", "command", "resigned")).alias("commands"))
+    return meta.join(commands, "feed_id", "full").select(
+        "feed_id",
+        F.col("recorded_source").alias("source"),
+        F.coalesce("meta_initialized", F.lit(False)).alias("initialized"),
+        "commands",
     )
-    seen_now = arrived.select("poll_id", "feed_id", "polled_at", "received_at", "status")
-    seen = seen_now if seen_before is None else seen_before.unionByName(seen_now)
-    progress.commit(batch_id, {"state": next_state, "feed_meta": next_meta, "seen": seen})
+
+
+def _names(schema: str) -> list[str]:
+    return T.StructType.fromDDL(schema).names
 
 
 def watch_snapshots(
@@ -193,37 +162,66 @@ def watch_snapshots(
     available_now: bool = True,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Start the watcher: each arriving complete poll is decided against the keyed state.
+    """Start the watcher: each arriving complete poll is decided against its feed's stored rows.
+
+    One stream ingests arriving polls to ``work``/rows; a second decides them with the state that Spark keeps per feed (see
+    ``feed_state``) and appends the decisions, with the notices sent, to ``work``/decisions.  Both resume from their
+    checkpoints, and the decisions of a micro-batch, its state and its progress count together or not at all.
 
-    ``work`` holds the stream checkpoint, per-batch decisions and the
-    committed state versions.  With ``available_now`` the query processes what
-    is there and stops; otherwise it polls every 15 seconds.
+    With ``available_now`` the first stream has ended when this returns, and the returned second one ends by itself.
+    Otherwise both run on, every 15 seconds; stop the returned one first, then the other among ``spark.streams.active``.
     """
     configure(spark)
-    config = config or WatchConfig()
-    stream = manifest_stream(spark, manifest_glob(inputs_folder), max_files)
+    config, inputs = config or WatchConfig(), Inputs(spark, inputs_folder)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "15 seconds"}
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        progress = _Progress(batch.sparkSession, work)
-        _apply_batch(batch.sparkSession, inputs_folder, progress, config, batch, batch_id)
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        _write_arrivals(Inputs(batch.sparkSession, inputs_folder), config, batch, f"{work}/rows")
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 seconds")
-    return writer.start()
+    stream = manifest_stream(spark, manifest_glob(inputs_folder), max_files)
+    arriving = stream.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{work}/checkpoint/rows")
+    arriving = arriving.trigger(**trigger).start()
+    if available_now:
+        arriving.awaitTermination()
+    if not path_exists(spark, f"{work}/rows"):  # the second stream needs a folder to watch
+        spark.createDataFrame([], ARRIVED_SCHEMA).write.mode("append").parquet(f"{work}/rows")
+
+    rows = spark.readStream.schema(ARRIVED_SCHEMA).parquet(f"{work}/rows").groupBy("feed_id")
+    stored = materialize(_stored_feeds(inputs), "stored-feeds")
+    decided = rows.transformWithState(FeedWatcher(config.policy), DECIDED_SCHEMA, "append", "none", stored.groupBy("feed_id"))
+    writer = decided.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint/decisions")
+    # A query keeps the settings it was started with.  Keyed state of this kind needs this state store.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.trigger(**trigger).start(f"{work}/decisions")
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def _decided(spark: SparkSession, work: str) -> DataFrame:
+    if not path_exists(spark, f"{work}/decisions/_spark_metadata"):
+        return spark.createDataFrame([], DECIDED_SCHEMA)
+    return spark.read.schema(DECIDED_SCHEMA).parquet(f"{work}/decisions")
 
 
 def snapshot_decisions(spark: SparkSession, work: str) -> DataFrame:
-    """Decisions of every committed batch of a watcher."""
-    out = _Progress(spark, work).read_batches("decisions")
-    if out is None:
-        return spark.createDataFrame([], "feed_id bigint, poll_id bigint, row_key string, signature string, action string")
-    return out.select(*DECISION_COLUMNS)
+    """One decision per actionable row of every poll that the watcher processed."""
+    return _decided(spark, work).where("action != 'late'").select(*DECISION_COLUMNS)
+
+
+def snapshot_outbox(spark: SparkSession, inputs_folder: str, work: str) -> DataFrame:
+    """The notices of the watcher's polls, numbered in delivery order per poll."""
+    chats = Inputs(spark, inputs_folder).bindings.select("feed_id", "chat_id")
+    sent = _decided(spark, work).where("text is not null").join(chats, "feed_id", "left")
+    return sent.withColumn("notice_id", R.notice_id()).withColumn("delivered", F.col("action") == "sent").select(
+        "feed_id", "poll_id", "row_key", "seq", "template", "text", "chat_id", "notice_id", "delivered"
+    )
 
 
-def late_arrivals(spark: SparkSession, work: str) -> DataFrame | None:
-    """Polls the watcher skipped because a later-polled one had arrived first."""
-    seen = _Progress(spark, work).store.read("seen", SEEN_SCHEMA)
-    return None if seen is None else seen.filter(F.col("status") == "late")
+def late_arrivals(spark: SparkSession, work: str) -> DataFrame:
+    """Polls (feed_id, poll_id) the watcher skipped because a later-polled one had arrived first."""
+    return _decided(spark, work).where("action = 'late'").select("feed_id", "poll_id")
 
 
 # ---------------------------------------------------------------- live service

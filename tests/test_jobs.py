@@ -93,8 +93,7 @@ def test_watcher_agrees_with_the_batch_replay(spark, scale):
     work = poll.new_work_folder(spark, "test-watch")
     W.watch_snapshots(spark, folder, work).awaitTermination()
     streamed = W.snapshot_decisions(spark, work)
-    late = W.late_arrivals(spark, work)
-    late_feeds = set() if late is None else {r.feed_id for r in late.collect()}
+    late_feeds = {r.feed_id for r in W.late_arrivals(spark, work).collect()}
     batch = reports.replay_with_failures(spark, folder)
     got = {k: v for k, v in keyed(streamed, ["feed_id", "poll_id", "row_key"], ["action"]).items() if k[0] not in late_feeds}
     want = {k: v for k, v in keyed(batch, ["feed_id", "poll_id", "row_key"], ["action"]).items() if k[0] not in late_feeds}

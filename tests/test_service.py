@@ -1,6 +1,7 @@
 """The poll service on two made-up feeds: failing deliveries, a crash before a commit, and a tab that was renamed."""
 
 from collections import Counter
+from pathlib import Path
 
 import helpers as H
 import pytest
@@ -36,7 +37,7 @@ def folder(spark, tmp_path):
     write("sheet_cells", spark.createDataFrame(cells, SCHEMAS["sheet_cells"]))
     write("feed_bindings", H.bindings(spark, True).union(H.bindings(spark, True, feed_id=2, sheet_title="лист")))
     write("watch_state", H.state(spark, {"Март:2": "УПД"}))
-    write("send_log", H.send_log(spark, []))
+    write("send_log", H.send_log(spark, [(2, "Март:3")]))
     write("month_titles", H.months(spark))
     for ids in FILES:
         for p in ids:
@@ -95,3 +96,30 @@ def test_poll_job_resumes_from_its_last_commit(spark, folder, tmp_path_factory):
     versions = VersionedStore(spark, f"{work}/state").latest()
     assert {(r.row_key, r.command) for r in poll.resume_polls(spark, folder, work).collect()} == want
     assert VersionedStore(spark, f"{work}/state").latest() == versions == 3
+
+
+def test_snapshots_are_decided_once_over_several_batches(spark, folder, tmp_path_factory):
+    """Polls that arrive between restarts, one twice and one late; a failed send; and a tab that was renamed."""
+    work, arriving = str(tmp_path_factory.mktemp("work")), str(tmp_path_factory.mktemp("arriving"))
+    for name in ("sheet_tabs", "sheet_cells", "feed_bindings", "watch_state", "send_log", "month_titles"):
+        (Path(arriving) / f"{name}.parquet").symlink_to(f"{folder}/{name}.parquet")
+    batches = [(1, 4), (1, 3), (2, 5), ()]  # poll 2 was polled before poll 3
+    found = []
+    for ids in batches:
+        for p in ids:
+            H.polls(spark, [p], feed_id=POLLS[p][0]).write.mode("append").parquet(f"{arriving}/sheet_polls.parquet")
+        W.watch_snapshots(spark, arriving, work).awaitTermination()
+        found.append(sorted((r.poll_id, r.row_key, r.action) for r in W.snapshot_decisions(spark, work).collect()))
+    first = [(1, "Март:2", "unchanged"), (1, "Март:3", "sent"), (4, "Лист:2", "sent")]
+    second = sorted([*first, (3, "Март:2", "unchanged"), (3, "Март:3", "sent")])
+    assert found == [first, second, second, second]
+    assert [tuple(r) for r in W.late_arrivals(spark, work).collect()] == [(1, 2)]
+    outbox = {(r.poll_id, r.row_key, r.seq, r.chat_id, r.delivered) for r in W.snapshot_outbox(spark, arriving, work).collect()}
+    assert outbox == {(1, "Март:3", 1, -100, True), (3, "Март:3", 1, -100, True), (4, "Лист:2", 1, -100, True)}
+
+
+def test_a_failed_send_is_decided_again_at_the_next_poll(spark, folder, tmp_path_factory):
+    work = str(tmp_path_factory.mktemp("work"))
+    W.watch_snapshots(spark, folder, work, max_files=1).awaitTermination()
+    actions = {(r.poll_id, r.action) for r in W.snapshot_decisions(spark, work).where("row_key = 'Март:3'").collect()}
+    assert actions == {(1, "sent"), (2, "send_failed"), (3, "sent")}
