@@ -267,9 +267,9 @@ def run_steps(
     Without a send log every delivery succeeds, so each step's start state is
     the previous step's rows and one pass decides everything.  With a log, a
     failed send keeps the old command, so a step depends on the decisions
-    before it.  We then iterate to the fixed point: each round recomputes all
-    steps from the previous round's stored rows; round r is exact for every
-    feed's first r steps, and we stop once the stored rows no longer change.
+    before it.  We then iterate to the fixed point: each round recomputes the
+    steps of the feeds that the last one changed, from its stored rows; round r
+    is exact for every feed's first r steps, and we stop once no feed changes.
     The steps depend on each other only forward in time, so the fixed point is
     unique and equals the sequential result; it is reached after at most as
     many rounds as the longest feed has steps, and usually after a few, since a
@@ -298,22 +298,28 @@ def run_steps(
 
     from ..session import cut_lineage
 
+    def of(df: DataFrame, feeds: DataFrame) -> DataFrame:
+        return df.join(feeds, "feed_id", "left_semi")
+
+    # The first pass is wrong only for feeds with a failed send, and each later one only for feeds whose rows it changed.
     decisions = cut_lineage(decisions)
+    unsettled = cut_lineage(decisions.filter((F.col("action") == "send") & F.col("failed")).select("feed_id").distinct())
+    settled = decisions.join(unsettled, "feed_id", "left_anti")
     for _ in range(longest):
-        prev = first_prev.unionByName(_shifted(decisions, steps))
-        nxt, gate = decide(rows, prev, steps, policy)
-        nxt = cut_lineage(restore_stored(nxt))
+        if unsettled.isEmpty():
+            break
+        before, own_steps = of(decisions, unsettled), of(steps, unsettled)
+        prev = of(first_prev, unsettled).unionByName(_shifted(before, own_steps))
+        decisions = cut_lineage(restore_stored(decide(of(rows, unsettled), prev, own_steps, policy)[0]))
         changed = (
-            nxt.select(*ROW_KEY, F.col("stored_command").alias("a"), F.col("action").alias("x"))
-            .join(decisions.select(*ROW_KEY, F.col("stored_command").alias("b"), F.col("action").alias("y")), ROW_KEY)
+            decisions.select(*ROW_KEY, F.col("stored_command").alias("a"), F.col("action").alias("x"))
+            .join(before.select(*ROW_KEY, F.col("stored_command").alias("b"), F.col("action").alias("y")), ROW_KEY)
             .filter((F.col("a") != F.col("b")) | (F.col("x") != F.col("y")))
-            .limit(1)
-            .count()
         )
-        decisions = nxt
-        if changed == 0:
-            break
-    return StepRun(steps, prev, decisions, gate)
+        unsettled = cut_lineage(changed.select("feed_id").distinct())
+        settled = settled.unionByName(decisions.join(unsettled, "feed_id", "left_anti"))
+    prev = first_prev.unionByName(_shifted(settled, steps))
+    return StepRun(steps, prev, settled, decide(rows, prev, steps, policy)[1])
 
 
 def first_sequence(polls: DataFrame) -> DataFrame:

@@ -84,12 +84,21 @@ def replace_state(spark: SparkSession, folder: str, work: str | None = None) ->
     return store.read("state", cols)
 
 
-def deliver_outbox(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Deliver the first poll's outbox, replaying logged outcomes, and return the receipts written."""
+def deliver_outbox(
+    spark: SparkSession, folder: str, work: str | None = None, transport: D.Transport | None = None
+) -> DataFrame:
+    """Deliver the first poll's outbox and return the receipts written.
+
+    Without a transport, the outcomes recorded in the send log are replayed.  A run repeated with the same ``work`` after a
+    crash sends only what has no answer yet.
+    """
     configure(spark)
     work = work or new_work_folder(spark, "delivery")
     job = WatchJob(Inputs(spark, folder)).for_first_polls()
     outbox = job.outbox(job.first_run)
-    receipts = D.deliver_outbox(D.recorded_outcomes(outbox, job.inputs.send_log), D.RecordedTransport())
+    if transport is None:
+        receipts = D.deliver_outbox(D.recorded_outcomes(outbox, job.inputs.send_log), D.RecordedTransport())
+    else:
+        receipts = D.deliver_outbox(outbox, transport, log=f"{work}/answers")
     receipts.write.mode("errorifexists").parquet(f"{work}/receipts")
     return spark.read.parquet(f"{work}/receipts")

@@ -1,10 +1,13 @@
 """Random poll sequences: the relational state machine equals the poll-by-poll decision table."""
 
+from functools import reduce
 from types import SimpleNamespace
 
 from helpers import actionable, bindings, months, nfkc, polls, send_log, simulate, state
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridwatch.functions.presets import ChangePolicy
 from gridwatch.functions.text import py_clean
@@ -61,3 +64,29 @@ def test_random_sequences(spark, case):
     ]
     want = simulate(steps, rows, {1: dict(case["stored"])}, set(failures), policy)
     assert got == want
+
+
+def test_later_rounds_take_only_feeds_that_changed(spark, monkeypatch):
+    """Feed 1 has no failure, feed 2 one without effect on later polls, feed 3 one that a later poll repeats."""
+    commands = [{"Март:2": "A"}, {"Март:2": "B"}, {"Март:2": "B"}, {"Март:2": "B"}]
+    failures = {2: [(24, "Март:2")], 3: [(32, "Март:2"), (33, "Март:2")]}
+    frames = []
+    for feed in (1, 2, 3):
+        rows = actionable(spark, commands, feed).withColumn("poll_id", F.col("poll_id") + 10 * feed)
+        ids = [10 * feed + n for n in range(1, 5)]
+        frames.append((C.sign_rows(rows), polls(spark, ids, feed), bindings(spark, True, feed), send_log(spark, failures.get(feed, []), feed)))
+    signed, manifest, known, log = (reduce(DataFrame.unionByName, parts) for parts in zip(*frames, strict=True))
+    rounds, decide = [], C.decide
+
+    def counted(rows, prev, steps, policy):
+        rounds.append(sorted(r.feed_id for r in steps.select("feed_id").distinct().collect()))
+        return decide(rows, prev, steps, policy)
+
+    monkeypatch.setattr(C, "decide", counted)
+    meta = C.initial_meta(known)
+    start = C.prepared_state(state(spark, {"Март:2": "A"}), meta, months(spark))
+    run = C.run_steps(signed, C.all_sequence(manifest), start, meta, ChangePolicy(), send_log=log)
+    got = {(r.poll_id, r.action, r.failed) for r in run.decisions.filter("action = 'send'").collect()}
+    assert got == {(12, "send", False), (21, "send", False), (22, "send", False), (31, "send", False), (32, "send", True), (33, "send", True), (34, "send", False)}
+    assert rounds[0] == [1, 2, 3] and rounds[-1] == [1, 2, 3]  # the last call only counts anomalies
+    assert rounds[1:-1] and all(feeds == [3] for feeds in rounds[1:-1])

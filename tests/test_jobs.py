@@ -87,6 +87,36 @@ def test_process_poll_commits_state_and_decisions(spark):
     assert meta.filter(F.col("last_poll_id").isNotNull()).count() == first.select("feed_id").distinct().count()
 
 
+def test_a_killed_task_repeats_at_most_the_notice_it_was_sending(spark, tmp_path):
+    sent, log = tmp_path / "sent", str(tmp_path / "answers")
+    sent.mkdir()
+
+    class Transport:
+        """Kills its Python worker in the middle of the third notice, once; made up for the test."""
+
+        retry_delay = 0.0
+
+        def __call__(self, notice, attempt):
+            import os
+            import uuid
+
+            (sent / f"{notice['seq']}-{uuid.uuid4().hex}").touch()
+            if notice["seq"] == 3 and len(list(sent.glob("3-*"))) == 1:
+                os._exit(1)
+            return notice["seq"] != 2
+
+    rows = [(f"id{n}", 1, 1, f"a:{n}", n) for n in range(1, 7)]
+    outbox = spark.createDataFrame(rows, "notice_id string, feed_id long, poll_id long, row_key string, seq long")
+    with pytest.raises(Exception, match="worker"):
+        D.deliver_outbox(outbox, Transport(), attempts=1, log=log).collect()
+    receipts = D.deliver_outbox(outbox, Transport(), attempts=1, log=log).collect()
+    assert {(r.notice_id, r.ok, r.attempts, r.error) for r in receipts} == {
+        (f"id{n}", n != 2, 1, "rejected" if n == 2 else None) for n in range(1, 7)
+    }
+    times = [len(list(sent.glob(f"{n}-*"))) for n in range(1, 7)]
+    assert times == [1, 1, 2, 1, 1, 1]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_watcher_agrees_with_the_batch_replay(spark, scale):
     folder = data_dir(scale)
