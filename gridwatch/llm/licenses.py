@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gridwatch.llm.texts import read_corpus
+from gridwatch.llm.texts import UPPER, read_corpus
 
 #: A phrase that names a license wherever its words stand in a row, and the license's label.
 PHRASES = {
@@ -48,19 +48,24 @@ BLOCK_WORDS = 36
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text: runs of letters and digits, in lower case; null gives none."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
+def spaced_words(text: Column) -> Column:
+    """The words of a text, runs of letters and digits, with A to Z in lower case and a space behind each; null has none."""
+    lowered = F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower())
+    return F.ltrim(F.regexp_replace(F.concat(lowered, F.lit(" ")), BETWEEN_WORDS, " "))
+
+
+def _count_spaces(text: Column) -> Column:
+    return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("bigint")
 
 
 def _needed(words: int) -> int:
     return math.ceil(round(CONTAINMENT * words, 6))
 
 
-def _rarest_first(words: DataFrame, notices) -> dict[str, int]:
+def _rarest_first(docs: DataFrame, notices) -> dict[str, int]:
     """The place of every word of the notices when ordered by how often the corpus has it; only these are counted."""
     vocabulary = sorted({word for _, notice in notices for word in notice.split()})
-    used = words.select(F.explode(F.filter("_words", lambda word: word.isin(vocabulary))).alias("word"))
+    used = docs.select(F.explode(F.filter(F.split("_spaced", " "), lambda word: word.isin(vocabulary))).alias("word"))
     counts = {row.word: row["count"] for row in used.groupBy("word").count().collect()}  # one row per notice word
     return {word: at for at, word in enumerate(sorted(vocabulary, key=lambda word: (counts.get(word, 0), word)))}
 
@@ -73,8 +78,8 @@ def match_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     has all the words found for this one; any other match stands.  Null and empty texts match none.
     """
     spark = docs.sparkSession
-    words = docs.select("key", words_of(F.col("text")).alias("_words"))
-    place = _rarest_first(words, notices)
+    spaced = docs.select("key", spaced_words(F.col("text")).alias("_spaced"))
+    place = _rarest_first(spaced, notices)
     library = [(label, sorted({place[word] for word in notice.split()})) for label, notice in notices]
     prefixes = [
         (label, tokens, token, at, _needed(len(tokens)))
@@ -87,12 +92,15 @@ def match_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     half = BLOCK_WORDS // 2
 
     places = F.create_map(*(F.lit(x) for pair in place.items() for x in pair))
-    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.size("_words") - 1) / half).cast("int")))
-    own = F.filter(F.slice("_words", F.col("block") * half + 1, F.lit(BLOCK_WORDS)), lambda word: word.isin(by_place))
+    # Half blocks are cut from the text itself, and only their words of notices are kept before blocks become rows, so the
+    # work grows in proportion to the text.
+    halves = F.split(F.regexp_replace("_spaced", f"((?:[^ ]+ ){{{half}}})", "$1\n"), "\n")
+    own = F.transform(halves, lambda part: F.filter(F.split(part, " "), lambda word: word.isin(by_place)))
+    pairs_of_halves = F.arrays_zip(own.alias("one"), F.slice(own, 2, F.greatest(F.size(halves), F.lit(1))).alias("next"))
+    both = F.concat("_.one", F.coalesce("_.next", F.array().cast("array<string>")))
     blocks = (
-        words.where(F.exists("_words", lambda word: word.isin(rare)))
-        .select("key", "_words", F.explode(starts).alias("block"))
-        .select("key", "block", F.array_distinct(own).alias("_own"))
+        spaced.select("key", F.posexplode(pairs_of_halves).alias("block", "_"))
+        .select("key", "block", F.array_distinct(both).alias("_own"))
         .where(F.exists("_own", lambda word: word.isin(rare)) & (F.size("_own") >= least))
         .select("key", "block", F.array_sort(F.transform("_own", lambda word: places[word])).alias("tokens"))
     )
@@ -135,29 +143,23 @@ def match_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
 
 
 def find_phrases(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFrame:
-    """Per document (key, text): n_words, n_base (places of phrases), first_word and last_word (their first and last
+    """Replace the column ``text`` by n_words, n_base (places of phrases), first_word and last_word (their first and last
     start, words counted from 0, or null) and base_labels (distinct and sorted)."""
-    spaced = docs.select("key", words_of(F.col("text")).alias("_words")).select(
-        "key",
-        F.size("_words").cast("bigint").alias("n_words"),
-        F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" ")).alias("_spaced"),
-    )
+    kept = [name for name in docs.columns if name != "text"]
+    words = spaced_words(F.col("text"))
+    spaced = docs.select(*kept, _count_spaces(words).alias("n_words"), F.concat(F.lit(" "), words).alias("_spaced"))
     has = [F.contains("_spaced", F.lit(f" {phrase} ")) for phrase in phrases]
     labels = F.array(*(F.when(found, F.lit(label)) for found, label in zip(has, phrases.values(), strict=True)))
     # The text is cut before every phrase; a part has as many words as spaces.
     parts = F.split("_spaced", f" (?=(?:{'|'.join(phrases)}) )")
     found = spaced.withColumn("base_labels", F.array_sort(F.array_distinct(F.array_compact(labels))))
     found = found.withColumn("_parts", F.when(F.size("base_labels") > 0, parts)).drop("_spaced")
-
-    def n_words(part: Column) -> Column:
-        return (F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))).cast("bigint")
-
     return found.select(
-        "key",
+        *kept,
         "n_words",
         F.coalesce(F.size("_parts") - 1, F.lit(0)).cast("bigint").alias("n_base"),
-        n_words(F.element_at("_parts", 1)).alias("first_word"),
-        (F.col("n_words") - n_words(F.element_at("_parts", -1))).alias("last_word"),
+        _count_spaces(F.element_at("_parts", 1)).alias("first_word"),
+        (F.col("n_words") - _count_spaces(F.element_at("_parts", -1))).alias("last_word"),
         "base_labels",
     )
 
@@ -165,15 +167,17 @@ def find_phrases(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFram
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License labels of every document, from phrases and from matching notices.
 
-    ``score`` is 1 for a phrase, else the highest containment of a notice, else 0.
+    ``score`` is 1 for a phrase, else the highest containment of a notice, else 0.  Null and empty texts have no words and no
+    labels.  Every row is judged by its own text, also when its id is null or repeated.
     """
-    docs = read_corpus(spark, folder).select(F.col("doc_id").alias("key"), "text")
+    key = F.concat_ws(":", "doc_id", F.xxhash64("text"))
+    docs = read_corpus(spark, folder).select("doc_id", key.alias("key"), "text")
     matches = match_notices(docs).groupBy("key").agg(
         F.collect_set("label").alias("_more"), F.max("containment").alias("_containment")
     )
     both = F.array_sort(F.array_union("base_labels", F.coalesce("_more", F.array().cast("array<string>"))))
     return find_phrases(docs).join(matches, "key", "left").select(
-        F.col("key").alias("doc_id"),
+        "doc_id",
         "n_words",
         "n_base",
         "first_word",

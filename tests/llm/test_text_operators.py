@@ -98,6 +98,20 @@ def test_notices_side_by_side_are_all_found(spark):
     assert len({(r.key, r.block, r.label) for r in rows}) == len(rows)
 
 
+def test_license_scan_judges_each_row_by_its_text(spark, tmp_path):
+    """Null and repeated ids, and a text of a million words."""
+    gpl_3 = dict(licenses.NOTICES)["gpl-3"]
+    texts = {1: "plain text", 2: None, 3: f"{prose(1, 1_000_000)} {gpl_3} {prose(2, 40)}"}
+    rows = [*texts.items(), (1, f"x {gpl_3}"), (None, f"{gpl_3} y"), (None, "under the MIT license"), (None, "plain"), (1, "plain text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.n_words, r.labels) for r in licenses.scan_licenses(spark, folder_with(spark, tmp_path, docs)).collect()]
+    n = len(gpl_3.split())
+    want = [(1, 2, ""), (1, 2, ""), (2, 0, ""), (3, 1_000_040 + n, "gpl-3"), (1, n + 1, "gpl-3"), (None, n + 1, "gpl-3"), (None, 4, "mit"), (None, 1, "")]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    empty = folder_with(spark, tmp_path / "empty", docs.limit(0))
+    assert licenses.scan_licenses(spark, empty).count() == 0
+
+
 def test_text_rules_equal_plain_counts(spark, tmp_path):
     texts = odd_texts()
     for r in text_rules.text_rules(spark, folder_with(spark, tmp_path, documents(spark))).collect():
