@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gridwatch.llm.texts import fold_of, map_texts, read_corpus
+from gridwatch.llm.texts import fold_of, keep_texts, map_texts, read_corpus
 
 DIMENSIONS = 1024
 #: Letters beyond this many share vectors; it covers the alphabets in the first code points one to one.
 LETTER_VECTORS = 4096
 SEED = 20
+#: Vectors of letter runs that are held at once.
+RUN_VECTORS = 8192
 #: Texts of each language that its profile is made of, at most.  Up to 1000, Spark cuts a ranking before its shuffle.
 PROFILE_TEXTS = 1000
 UNKNOWN = "und"
@@ -56,16 +58,26 @@ def _text_vectors():
         inside = ~(((first == 0) & (second == 0)) | ((second == 0) & (third == 0)))
         runs = ((first * (len(found) + 1) + second) * (len(found) + 1) + third)[inside]
         owner = np.repeat(np.arange(len(texts)), [len(text) + 2 for text in lowered])[1:-1][inside]
-        kinds, kind = np.unique(runs, return_inverse=True)
+        # Runs are numbered as they appear, so a batch of run vectors concerns few texts if these share few runs.
+        kinds, appears, kind = np.unique(runs, return_index=True, return_inverse=True)
+        by_place = np.argsort(appears)
+        number = np.empty_like(by_place)
+        number[by_place] = np.arange(len(kinds))
+        kinds, kind = kinds[by_place], number[kind]
+        order = np.argsort(kind, kind="stable")
+        kind, text_of = kind[order], owner[order]
         size = len(found) + 1
         parts = (kinds // size // size, kinds // size % size, kinds % size)
         sums = np.zeros((len(texts), DIMENSIONS), np.float32)
-        counts = np.bincount(owner * len(kinds) + kind, minlength=len(texts) * len(kinds)).reshape(len(texts), -1)
-        for at in range(0, len(kinds), 8192):  # a bounded number of run vectors at a time
-            bound = np.ones((len(kinds[at : at + 8192]), DIMENSIONS), np.int8)
+        for at in range(0, len(kinds), RUN_VECTORS):
+            bound = np.ones((len(kinds[at : at + RUN_VECTORS]), DIMENSIONS), np.int8)
             for vectors, part in zip(turned, parts, strict=True):
-                bound *= vectors[vector_of[part[at : at + 8192]]]
-            sums += counts[:, at : at + 8192].astype(np.float32) @ bound.astype(np.float32)
+                bound *= vectors[vector_of[part[at : at + RUN_VECTORS]]]
+            here = slice(*np.searchsorted(kind, [at, at + RUN_VECTORS]))
+            concerned, row = np.unique(text_of[here], return_inverse=True)
+            shape = len(concerned), len(bound)
+            counts = np.bincount(row * shape[1] + kind[here] - at, minlength=shape[0] * shape[1]).reshape(shape)
+            sums[concerned] += counts.astype(np.float32) @ bound.astype(np.float32)
         with_letter = ((first > 0) | (second > 0) | (third > 0))[inside]
         has_letter = np.bincount(owner, weights=with_letter, minlength=len(texts)) > 0
         lengths = np.linalg.norm(sums, axis=1)
@@ -166,8 +178,6 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     def make():
         nearest = _nearest(model)
-        return lambda texts: (
-            (text, cosine >= NEAR_ENOUGH) for text, (_, cosine) in zip(texts, nearest(texts), strict=True)
-        )
+        return lambda texts: (cosine >= NEAR_ENOUGH for _, cosine in nearest(texts))
 
-    return map_texts(docs, make, "`text` string, `_keep` boolean").where("_keep").select(docs.columns)
+    return keep_texts(docs, make)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwatch.llm.texts import fold_of, map_texts, read_corpus
+from gridwatch.llm.texts import fold_of, keep_texts, map_texts, read_corpus
 
 #: Labelled rows of either label that are used at most: half for the dictionaries, half for the curve.
 TRAINING_ROWS = 6000
@@ -183,7 +183,6 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
     def make():
         score = _scores(model)
-        return lambda texts: ((text, value >= KEEP_FROM) for text, value in zip(texts, score(texts), strict=True))
+        return lambda texts: (value >= KEEP_FROM for value in score(texts))
 
-    kept = map_texts(docs, make, "`text` string, `_keep` boolean")
-    return kept.where("_keep").select(docs.columns)
+    return keep_texts(docs, make)

@@ -55,3 +55,19 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), *new], returned.fieldNames())
 
     return docs.mapInArrow(run, returned)
+
+
+def keep_texts(docs: DataFrame, make: Callable[[], Callable[[Sequence[str | None]], Iterable[bool]]]) -> DataFrame:
+    """The rows of ``docs`` whose text passes: ``make`` returns a function from a list of texts to one decision each.
+
+    All columns stay as they are, whatever their names.
+    """
+    keep = "_keep"
+    while keep in docs.columns:
+        keep += "_"
+
+    def with_texts():
+        decide = make()
+        return lambda texts: zip(texts, decide(texts), strict=True)
+
+    return map_texts(docs, with_texts, f"`text` string, `{keep}` boolean").where(keep).select(docs.columns)

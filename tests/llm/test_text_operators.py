@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from corpus_rows import documents, folder_with, odd_texts, prose
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridwatch.llm import content_chunks, language, licenses, quality, text_rules
@@ -48,6 +50,31 @@ def test_language_of_odd_texts(spark, tmp_path):
             assert (r.lang_pred == "und") == (not any(c.isalpha() for c in texts[r.doc_id] or ""))
 
 
+def test_text_vectors_equal_sums_run_by_run(monkeypatch):
+    """Also for a text of many different letters, whose run vectors come in several batches."""
+    monkeypatch.setattr(language, "RUN_VECTORS", 100)
+    draw = np.random.default_rng(1)
+    wide = "".join(map(chr, draw.integers(0x4E00, 0x9FA0, 400)))  # random signs made up for the test
+    texts = [None, "", "123", "Ab", "word", prose(1), prose(2, lang="de"), wide, prose(1) + wide[:50]]
+    letters = np.random.default_rng(language.SEED).choice(np.array([-1, 1]), (language.LETTER_VECTORS, language.DIMENSIONS))
+    other = np.where(np.arange(language.DIMENSIONS) % 2, 1, -1)
+    vector = lambda c: letters[1 + ord(c) % (language.LETTER_VECTORS - 1)] if c.isalpha() else other
+    for text, got in zip(texts, language._text_vectors()(texts), strict=True):
+        signs = [c if c.isalpha() else " " for c in f" {(text or '').lower()} "]
+        runs = [r for r in zip([" ", *signs], signs, [*signs[1:], " "]) if not (r[1] == " " and " " in (r[0], r[2]))]
+        total = sum((np.roll(vector(a), 2) * np.roll(vector(b), 1) * vector(c) for a, b, c in runs), np.zeros(language.DIMENSIONS))
+        length = np.linalg.norm(total) if any(map(str.isalpha, text or "")) else 0
+        assert np.allclose(got, total / length if length else 0, atol=1e-5)
+
+
+def test_filters_keep_columns_of_any_name(spark, tmp_path):
+    docs, folder = labelled(spark, tmp_path)
+    docs = docs.withColumn("_keep", F.lit("own"))
+    for stage in (quality.keep_good_documents, language.keep_known_languages):
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns and {r._keep for r in kept.collect()} == {"own"}
+
+
 def test_license_phrases_equal_a_search_word_by_word(spark):
     texts = [*odd_texts(), "cc by nc cc by-NC", "Under the MIT license", "x under the mit licenses", "Apache License, Version 2.0 CC BY NC"]
     rows = licenses.find_phrases(spark.createDataFrame(list(enumerate(texts)), "key int, text string")).collect()
