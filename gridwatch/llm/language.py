@@ -19,9 +19,11 @@ DIMENSIONS = 1024
 #: Letters beyond this many share vectors; it covers the alphabets in the first code points one to one.
 LETTER_VECTORS = 4096
 SEED = 20
+#: Hashed ids are counted in 2 to this power cells per language.
+CELL_BITS = 12
 #: Vectors of letter runs that are held at once.
 RUN_VECTORS = 8192
-#: Texts of each language that its profile is made of, at most.  Up to 1000, Spark cuts a ranking before its shuffle.
+#: Texts of each language that its profile is made of, at most.
 PROFILE_TEXTS = 1000
 UNKNOWN = "und"
 #: Least cosine of a text that is in one of the known languages: twice what unrelated vectors of this size have by
@@ -93,9 +95,14 @@ def train_language_model(docs: DataFrame, texts: int = PROFILE_TEXTS) -> Languag
     """
     import numpy as np
 
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit("language"), "doc_id"), "doc_id")
-    known = docs.select("doc_id", "lang").where("doc_id is not null and lang is not null")
-    sample = known.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= texts).drop("place")
+    known = docs.select("doc_id", "lang", F.xxhash64(F.lit("language"), "doc_id").alias("_hash"))
+    known = known.where("doc_id is not null and lang is not null").withColumn("_cell", F.shiftright("_hash", 64 - CELL_BITS))
+    # Counts per cell of hashes tell which cells hold the smallest ones, so that only their rows need ranking.
+    in_order = Window.partitionBy("lang").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = known.groupBy("lang", "_cell").count().withColumn("_before", F.coalesce(F.sum("count").over(in_order), F.lit(0)))
+    known = known.join(cells.where(F.col("_before") < texts).select("lang", "_cell"), ["lang", "_cell"], "left_semi")
+    by_hash = Window.partitionBy("lang").orderBy("_hash", "doc_id")
+    sample = known.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= texts).select("doc_id", "lang")
     sample = sample.withColumnRenamed("lang", "language").distinct()
 
     def make():

@@ -96,10 +96,11 @@ def match_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     # work grows in proportion to the text.
     halves = F.split(F.regexp_replace("_spaced", f"((?:[^ ]+ ){{{half}}})", "$1\n"), "\n")
     own = F.transform(halves, lambda part: F.filter(F.split(part, " "), lambda word: word.isin(by_place)))
-    pairs_of_halves = F.arrays_zip(own.alias("one"), F.slice(own, 2, F.greatest(F.size(halves), F.lit(1))).alias("next"))
+    pairs_of_halves = F.arrays_zip("one", F.slice("one", 2, F.greatest(F.size("one"), F.lit(1))).alias("next"))
     both = F.concat("_.one", F.coalesce("_.next", F.array().cast("array<string>")))
     blocks = (
-        spaced.select("key", F.posexplode(pairs_of_halves).alias("block", "_"))
+        spaced.select("key", own.alias("one"))
+        .select("key", F.posexplode(pairs_of_halves).alias("block", "_"))
         .select("key", "block", F.array_distinct(both).alias("_own"))
         .where(F.exists("_own", lambda word: word.isin(rare)) & (F.size("_own") >= least))
         .select("key", "block", F.array_sort(F.transform("_own", lambda word: places[word])).alias("tokens"))
