@@ -538,6 +538,43 @@ def outdated_notices(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def missed_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Commands of each feed's latest poll that were never announced, with the notice they would have had.
+
+    A command stands since the first of the consecutive polls in which its row had it, within one workbook.  It was missed
+    if a first load, a catch-up or a failed send passed over it in that time (``reason`` is the last of these) and no send
+    succeeded.
+    """
+    j = job(spark, folder)
+    run = j.history_delivered
+    swapped = run.steps.filter("rebind").groupBy("feed_id").agg(F.max("poll_rank").alias("_swap"))
+    in_order = Window.partitionBy("feed_id", "row_key").orderBy("poll_rank")
+    goes_on = (
+        (F.lag("poll_rank").over(in_order) == F.col("poll_rank") - 1)
+        & (F.lag("signature").over(in_order) == F.col("signature"))
+        & ~F.col("poll_rank").eqNullSafe(F.col("_swap"))
+    )
+    rows = run.decisions.join(swapped, "feed_id", "left").withColumn("_action", delivered_action())
+    rows = rows.withColumn("_new", ~F.coalesce(goes_on, F.lit(False)))
+    passed_over = F.when(F.col("_action").isin("bootstrap", "catchup", "send_failed"), F.struct("poll_rank", "_action"))
+    standing = (
+        rows.withColumn("_start", F.last(F.when(F.col("_new"), F.col("poll_rank")), ignorenulls=True).over(in_order))
+        .groupBy("feed_id", "row_key", "_start")
+        .agg(
+            F.max(F.when(F.col("next_poll_id").isNull(), F.struct("poll_id", "command"))).alias("_now"),
+            F.min("polled_at").alias("since"),
+            F.max(F.col("_action") == "sent").alias("_sent"),
+            F.max(passed_over).alias("_last"),
+        )
+        .filter(F.col("_now").isNotNull() & ~F.col("_sent") & F.col("_last").isNotNull())
+        .select("feed_id", "row_key", "since", F.col("_last._action").alias("reason"), "_now.poll_id", "_now.command")
+    )
+    chats = j.inputs.bindings.select("feed_id", "chat_id")
+    return R.render_rows(j.with_values(standing), j.config.brand).join(chats, "feed_id", "left").select(
+        "feed_id", "row_key", "poll_id", "since", "reason", "chat_id", "text"
+    )
+
+
 def policy_backtest(
     spark: SparkSession, folder: str, policies: tuple[tuple[str, ChangePolicy], ...] = BACKTEST_POLICIES
 ) -> DataFrame:

@@ -141,3 +141,33 @@ def test_reconciliation_lets_notices_choose_in_order(spark):
     assert {r.poll_id: r.seq for r in got if r.status == "seen"} == want
     assert {r.poll_id for r in got if r.status == "unseen"} == {n[0] for n in notices} - set(want)
     assert {r.seq for r in got if r.status == "no_notice"} == set(free)
+
+
+def test_missed_notices_equal_a_walk_back_through_the_polls(spark):
+    folder = data_dir("sf0.001")
+    j = reports.job(spark, folder)
+    run = j.history_delivered
+    steps = {(r.feed_id, r.poll_rank): r for r in run.steps.collect()}
+    latest = {}
+    for feed, rank in steps:
+        latest[feed] = max(rank, latest.get(feed, 0))
+    rows = {}
+    for r in run.decisions.withColumn("done", reports.delivered_action()).collect():
+        rows[r.feed_id, r.poll_rank, r.row_key] = r
+    want = set()
+    for (feed, rank, row_key), row in rows.items():
+        if rank != latest[feed]:
+            continue
+        actions, at = [], rank
+        while (found := rows.get((feed, at, row_key))) and found.signature == row.signature:
+            actions.append(found.done)
+            since = found.polled_at
+            if steps[feed, at].rebind:
+                break
+            at -= 1
+        missed = [a for a in actions if a in ("bootstrap", "catchup", "send_failed")]
+        if missed and "sent" not in actions:
+            want.add((feed, row_key, row.poll_id, since, missed[0]))
+    got = reports.missed_notices(spark, folder).collect()
+    assert {(r.feed_id, r.row_key, r.poll_id, r.since, r.reason) for r in got} == want and len(got) == len(want) > 0
+    assert all(r.text for r in got)
