@@ -117,3 +117,7 @@ class WatchConfig:
     watched_column: str = WATCHED_COLUMN
     policy: ChangePolicy = field(default_factory=ChangePolicy)
     brand: str = ""
+
+
+# Settings under consideration, for comparison with the current ones: the firm's name on every notice, and no catch-up.
+PLANNED_CONFIG = WatchConfig(brand="Наша фирма", policy=ChangePolicy(catchup_threshold=0))

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.presets import BACKTEST_POLICIES, HARMONIZED_FIELDS, ChangePolicy, WatchConfig
+from ..functions.presets import BACKTEST_POLICIES, HARMONIZED_FIELDS, PLANNED_CONFIG, ChangePolicy, WatchConfig
 from ..functions.text import WS, clean
 from ..operators import changes as C
+from ..operators import deletion as X
 from ..operators import ingest as I
 from ..operators import monitor as M
 from ..operators import reconcile as B
@@ -30,9 +31,9 @@ def job(spark: SparkSession, folder: str, config: WatchConfig | None = None) ->
     return WatchJob(Inputs(spark, folder), config or WatchConfig())
 
 
-def first_poll_job(spark: SparkSession, folder: str) -> WatchJob:
+def first_poll_job(spark: SparkSession, folder: str, config: WatchConfig | None = None) -> WatchJob:
     """The job over each feed's first complete poll; no other poll's grid is read."""
-    return job(spark, folder).for_first_polls()
+    return job(spark, folder, config).for_first_polls()
 
 
 def latest_poll_job(spark: SparkSession, folder: str) -> WatchJob:
@@ -235,8 +236,8 @@ def catchup_gate(spark: SparkSession, folder: str) -> DataFrame:
     return first_poll_job(spark, folder).first_run.gate.select("feed_id", "poll_id", "anomalies", "gate_on")
 
 
-def decide_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return first_poll_job(spark, folder).first_run.decisions.select(
+def decide_changes(spark: SparkSession, folder: str, config: WatchConfig | None = None) -> DataFrame:
+    return first_poll_job(spark, folder, config).first_run.decisions.select(
         "feed_id", "poll_id", "row_key", "signature", F.col("prev_command").alias("previous_command"), "action"
     )
 
@@ -253,8 +254,8 @@ def suppressed_notices(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def render_notices(spark: SparkSession, folder: str) -> DataFrame:
-    j = first_poll_job(spark, folder)
+def render_notices(spark: SparkSession, folder: str, config: WatchConfig | None = None) -> DataFrame:
+    j = first_poll_job(spark, folder, config)
     return j.rendered(j.first_run).select("feed_id", "poll_id", "row_key", "template", "text")
 
 
@@ -263,9 +264,11 @@ def order_notices(spark: SparkSession, folder: str) -> DataFrame:
     return R.delivery_order(d).select("feed_id", "poll_id", "row_key", "seq")
 
 
-def render_outbox(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def render_outbox(
+    spark: SparkSession, folder: str, output: str | None = None, config: WatchConfig | None = None
+) -> DataFrame:
     """The outbox table ``output`` after the notices of each feed's first poll that it lacked were appended."""
-    j = first_poll_job(spark, folder)
+    j = first_poll_job(spark, folder, config)
     path = output or new_work_folder(spark, "outbox")
     return append_new(j.outbox(j.first_run), path, "notice_id", OUTBOX_SCHEMA).drop("signature")
 
@@ -392,8 +395,8 @@ def state_size_history(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 
-def replay_history(spark: SparkSession, folder: str) -> DataFrame:
-    return job(spark, folder).history.decisions.select("feed_id", "poll_id", "row_key", "signature", "action")
+def replay_history(spark: SparkSession, folder: str, config: WatchConfig | None = None) -> DataFrame:
+    return job(spark, folder, config).history.decisions.select("feed_id", "poll_id", "row_key", "signature", "action")
 
 
 def delivered_action() -> F.Column:
@@ -404,8 +407,8 @@ def delivered_action() -> F.Column:
     )
 
 
-def replay_with_failures(spark: SparkSession, folder: str) -> DataFrame:
-    d = job(spark, folder).history_delivered.decisions
+def replay_with_failures(spark: SparkSession, folder: str, config: WatchConfig | None = None) -> DataFrame:
+    d = job(spark, folder, config).history_delivered.decisions
     return d.select("feed_id", "poll_id", "row_key", "signature", delivered_action().alias("action"))
 
 
@@ -602,6 +605,23 @@ def policy_backtest(
     )
 
 
+def preview_settings(
+    spark: SparkSession, folder: str, current: WatchConfig | None = None, planned: WatchConfig = PLANNED_CONFIG
+) -> DataFrame:
+    """Every notice of the whole history that ``planned`` would add, drop or word differently from ``current``.
+
+    Both replays start from the same stored rows and take every delivery as successful.  A text is null where its settings
+    send no notice.
+    """
+    j = job(spark, folder, current)
+
+    def texts(run_job: WatchJob, name: str) -> DataFrame:
+        return run_job.rendered(run_job.history).select(*C.ROW_KEY, F.col("text").alias(name))
+
+    both = texts(j, "current_text").join(texts(j.with_config(planned), "planned_text"), C.ROW_KEY, "full")
+    return both.filter(~F.col("current_text").eqNullSafe(F.col("planned_text")))
+
+
 def unbilled_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Amounts per client and month in each feed's latest poll, and the part without an accounting command."""
     j = latest_poll_job(spark, folder)
@@ -710,6 +730,19 @@ def purge_before_day(spark: SparkSession, folder: str, output: str | None = None
     return plan
 
 
+def delete_notices(
+    spark: SparkSession, folder: str, work: str | None = None, deleter: X.Deleter | None = None, **choice
+) -> DataFrame:
+    """Delete our notices of some days from every chat, and return them with the deleter's answers.
+
+    ``choice`` holds any of first_day, last_day, tz, bot_id and strict, as for ``deletion.notices_between``.  ``work`` keeps
+    one receipt per message, so a run repeated there after a crash hands over only messages without one.  It also gets a new
+    version of both parts of the chat log without the deleted messages, and a summary per chat.
+    """
+    inp = job(spark, folder).inputs
+    return X.delete_notices(inp.messages, inp.table("chat_posts"), work or new_work_folder(spark, "deletion"), deleter, **choice)
+
+
 def chat_notice_reconciliation(spark: SparkSession, folder: str, window_seconds: int = B.WINDOW_SECONDS) -> DataFrame:
     """Delivered notices matched with our messages in both parts of the chat log."""
     inp = job(spark, folder).inputs
@@ -742,15 +775,25 @@ def resume_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_watcher(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the live service over everything available and return the notices it handed over."""
+    """Run the live service over everything available, unmonitored, and return the notices it handed over."""
     from ..streaming import watch as W
     from .service import PollService
 
     work = new_work_folder(spark, "service")
-    W.run_watcher(spark, folder, work).awaitTermination()
+    W.run_watcher(spark, folder, work, monitored=False).awaitTermination()
     return PollService(spark, work).notices()
 
 
+def monitor_watcher(spark: SparkSession, folder: str, interval: float = 600) -> DataFrame:
+    """Run the live service over everything available and return each poll's counters, fingerprint and alerts."""
+    from ..streaming import watch as W
+    from .service import PollService
+
+    work = new_work_folder(spark, "service")
+    W.run_watcher(spark, folder, work, hint_interval=interval).awaitTermination()
+    return PollService(spark, work).reports()
+
+
 def replace_state(spark: SparkSession, folder: str) -> DataFrame:
     from .poll import replace_state as run
 

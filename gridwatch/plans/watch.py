@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.presets import WatchConfig
 from ..operators import changes as C
 from ..operators import ingest as I
+from ..operators import monitor as M
 from ..operators import render as R
 from ..session import materialize
 from ..sources.tables import Inputs
@@ -34,6 +35,14 @@ class WatchJob:
     def for_first_polls(self) -> WatchJob:
         return self.for_polls(C.first_sequence(self.inputs.polls))
 
+    def with_config(self, config: WatchConfig) -> WatchJob:
+        """The same polls under other settings; both jobs share the signed rows if they watch the same column."""
+        other = WatchJob(self.inputs, config)
+        other.ingest = self.ingest
+        if config.watched_column == self.config.watched_column:
+            other.signed = self.signed
+        return other
+
     # ------------------------------------------------------------ ingest
 
     @cached_property
@@ -65,6 +74,16 @@ class WatchJob:
         found = I.failed_loads(self.inputs.polls, self.inputs.tabs, self.inputs.bindings)
         return materialize(found, "failed-loads")
 
+    @cached_property
+    def rows_read(self) -> DataFrame:
+        """Records per poll, counted once per job."""
+        return materialize(self.records.groupBy(*I.POLL_KEY).agg(F.count(F.lit(1)).alias("read")), "rows-read")
+
+    @cached_property
+    def fingerprints(self) -> DataFrame:
+        """The fingerprint of every poll's watched column, computed once per job."""
+        return materialize(M.snapshot_fingerprint(self.inputs.polls, self.signed), "fingerprints")
+
     @cached_property
     def sequence(self) -> DataFrame:
         return I.poll_sequence(self.inputs.polls)
@@ -174,7 +193,6 @@ class WatchJob:
     def metrics(self, run: C.StepRun) -> DataFrame:
         """Eight counters per step of a run with real delivery outcomes."""
         key = ["feed_id", "poll_id"]
-        read = self.records.groupBy(*key).agg(F.count(F.lit(1)).alias("read"))
         d = run.decisions.groupBy(*key).agg(
             F.count(F.lit(1)).alias("with_command"),
             F.count_if((F.col("action") == "send") & ~F.col("failed")).alias("sent"),
@@ -183,7 +201,7 @@ class WatchJob:
         )
         prev = run.prev.groupBy(*key).agg(F.count(F.lit(1)).alias("previous_keys"))
         base = run.steps.select(*key, "initialized").join(run.gate.select(*key, "anomalies"), key, "left")
-        out = base.join(read, key, "left").join(d, key, "left").join(prev, key, "left")
+        out = base.join(self.rows_read, key, "left").join(d, key, "left").join(prev, key, "left")
 
         def z(c: str) -> F.Column:
             return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)

@@ -1,11 +1,11 @@
 """Structured Streaming jobs over the poll manifest.
 
-The manifest row of a poll is written after its tabs and grid rows, so it is the signal that a snapshot is complete.  All
+The manifest row of a poll is written after its tabs and grid rows, so it is the signal that a snapshot is complete.  The
 jobs read the manifest as a file stream and ingest the polls of a micro-batch with the batch operators.
 
 * ``watch_snapshots`` decides them with keyed state that Spark keeps per feed.
 * ``run_watcher`` sends their notices, and lets the answers decide what is stored.
-* ``ingest_stream`` only keeps their records.  Every attempt at a micro-batch writes fresh folders named by the batch id and
+* ``ingest_stream`` only keeps their records, and ``follow_exports`` does so for workbooks exported as CSV files.  Every attempt at a micro-batch writes fresh folders named by the batch id and
   an attempt token, then commits a version of a ``VersionedStore`` whose ``progress`` table lists the attempt that covers
   each batch.  A committed batch is skipped when Spark replays it after a restart; files of a dead attempt are never read.
 """
@@ -13,6 +13,7 @@ jobs read the manifest as a file stream and ingest the polls of a micro-batch wi
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from ..operators.delivery import Transport
 from ..plans.service import PollService, append_new
 from ..plans.watch import WatchJob
 from ..session import configure, materialize
+from ..sources.csv_exports import exported_tables, finished_exports
 from ..sources.store import VersionedStore, path_exists
 from ..sources.tables import SCHEMAS, Inputs, table_path
 from .feed_state import ARRIVED_SCHEMA, DECIDED_SCHEMA, FeedWatcher
@@ -235,6 +237,8 @@ def run_watcher(
     config: WatchConfig | None = None,
     available_now: bool = True,
     max_files: int | None = None,
+    monitored: bool = True,
+    hint_interval: float = 600,
 ) -> StreamingQuery:
     """Start the live service: each arriving poll's notices are sent, and the answers decide the stored state.
 
@@ -242,18 +246,21 @@ def run_watcher(
     after another.  Which polls a micro-batch accepts is written before the first of them is processed, so a batch
     repeated after a crash goes on with the same ones; see ``plans.service`` for what happens within a poll.  Without a
     transport, the outcomes recorded in the send log are replayed.
+
+    While ``monitored``, every poll's counters, fingerprint and alerts are written as it is processed; see
+    ``PollService.reports``.  A feed's idle hints are at least ``hint_interval`` seconds apart, also across restarts.
     """
     configure(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        service = PollService(session, work, config, transport)
+        service = PollService(session, work, config, transport, hint_interval)
         inputs = Inputs(session, inputs_folder)
         arrived = _arrivals(batch, None, service.feed_meta(inputs)).select(*ARRIVAL_COLUMNS)
         arrived = append_new(arrived, f"{work}/arrivals/batch={batch_id}", "poll_id", ARRIVAL_SCHEMA)
         accepted = arrived.filter(F.col("status") == "processed").drop("status")
         job = WatchJob(inputs.with_polls(accepted), service.config)
-        while service.run_next(job):
+        while service.run_next(job, monitored=monitored):
             pass
 
     stream = manifest_stream(spark, manifest_glob(inputs_folder), max_files)
@@ -265,31 +272,45 @@ def run_watcher(
 # ---------------------------------------------------------------- records
 
 
-def _ingest_batch(spark: SparkSession, inputs_folder: str, progress: _Progress, batch: DataFrame, batch_id: int) -> None:
+def _ingest_batch(progress: _Progress, polls: DataFrame, batch_id: int, tables_of: Callable[[DataFrame], Inputs]) -> None:
+    """Append the records of the polls that no earlier micro-batch brought.  ``tables_of`` gives the tables of such polls.
+
+    Grid rows of polls without a manifest row are quarantined up to the highest poll id that has arrived; later polls may
+    still be waiting for theirs.
+    """
     if progress.done(batch_id):
         return
+    spark = progress.spark
     seen_before = progress.store.read("seen", "poll_id bigint")
-    polls = batch.dropDuplicates(["poll_id"])
+    polls = polls.dropDuplicates(["poll_id"])
     if seen_before is not None:
         polls = polls.join(seen_before, "poll_id", "left_anti")
     polls_path = progress.batch_folder("polls", batch_id)
     polls.write.mode("errorifexists").parquet(polls_path)
-    polls = spark.read.parquet(polls_path)
-    result = I.ingest_polls(Inputs(spark, inputs_folder).with_table("sheet_polls", polls))
+    polls = spark.read.schema(polls.schema).parquet(polls_path)
+    inputs = tables_of(polls)
+    result = I.ingest_polls(inputs)
     result.records.write.mode("errorifexists").partitionBy("feed_id").parquet(progress.batch_folder("records", batch_id))
-    seen_now = polls.select("poll_id")
-    seen = seen_now if seen_before is None else seen_before.unionByName(seen_now)
-    orphans = (
-        Inputs(spark, inputs_folder).cells.select("feed_id", "poll_id").distinct()
-        .join(seen, "poll_id", "left_anti")
-        .withColumn("reason", F.lit("no_manifest"))
-    )
-    misses = result.quarantine.filter(F.col("reason") != "no_manifest").select("feed_id", "poll_id", "reason")
-    before = progress.store.read("quarantine", "feed_id bigint, poll_id bigint, reason string")
-    if before is not None:  # polls without a manifest row are found anew each time; they may have got theirs
-        misses = misses.unionByName(before.filter(F.col("reason") != "no_manifest"))
-    quarantine = misses.unionByName(orphans.select("feed_id", "poll_id", "reason"))
-    progress.commit(batch_id, {"seen": seen, "quarantine": quarantine})
+    seen = polls.select("poll_id")
+    misses = result.quarantine.select("feed_id", "poll_id", "reason")
+    if seen_before is not None:
+        seen = seen_before.unionByName(seen)
+        misses = misses.unionByName(progress.store.read("quarantine", "feed_id bigint, poll_id bigint, reason string"))
+    # A poll quarantined for want of a manifest row may have got its row by now.
+    arrived = seen.withColumn("reason", F.lit("no_manifest"))
+    quarantine = misses.distinct().join(arrived, ["poll_id", "reason"], "left_anti")
+    progress.commit(batch_id, {"seen": seen, "quarantine": quarantine.select("feed_id", "poll_id", "reason")})
+
+
+def _start_ingest(
+    arriving: DataFrame, work: str, available_now: bool, tables_of: Callable[[DataFrame], Inputs]
+) -> StreamingQuery:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _ingest_batch(_Progress(batch.sparkSession, work), batch, batch_id, tables_of)
+
+    writer = arriving.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 seconds")
+    return writer.start()
 
 
 def ingest_stream(
@@ -301,14 +322,35 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Start continuous ingest: records of each poll are appended once when its manifest row lands."""
     configure(spark)
-    stream = manifest_stream(spark, manifest_glob(inputs_folder), max_files)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _ingest_batch(batch.sparkSession, inputs_folder, _Progress(batch.sparkSession, work), batch, batch_id)
+    def tables_of(polls: DataFrame) -> Inputs:
+        return Inputs(polls.sparkSession, inputs_folder).with_polls(polls)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 seconds")
-    return writer.start()
+    return _start_ingest(manifest_stream(spark, manifest_glob(inputs_folder), max_files), work, available_now, tables_of)
+
+
+def follow_exports(
+    spark: SparkSession,
+    exports: str,
+    inputs_folder: str,
+    work: str,
+    available_now: bool = True,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Start continuous ingest of the workbooks exported to the folder ``exports``; see ``sources.csv_exports``.
+
+    An export is read when it is finished, and its records are appended once, however often it is delivered.  Feed bindings
+    and month titles are tables in ``inputs_folder``.
+    """
+    configure(spark)
+
+    def tables_of(polls: DataFrame) -> Inputs:
+        inputs = Inputs(polls.sparkSession, inputs_folder)
+        for name, table in exported_tables(polls, exports).items():
+            inputs = inputs.with_table(name, materialize(table, "exported") if name == "sheet_cells" else table)
+        return inputs
+
+    return _start_ingest(finished_exports(spark, exports, max_files), work, available_now, tables_of)
 
 
 def ingested_records(spark: SparkSession, work: str) -> DataFrame:
