@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.presets import BACKTEST_POLICIES, HARMONIZED_FIELDS, PLANNED_CONFIG, ChangePolicy, WatchConfig
 from ..functions.text import WS, clean
+from ..operators import archive as A
 from ..operators import changes as C
 from ..operators import deletion as X
 from ..operators import ingest as I
@@ -300,6 +301,13 @@ def feed_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return M.feed_alerts(j.metrics(j.first_run_delivered))
 
 
+def compact_snapshots(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The snapshot archive in ``work`` after the folder's polls that it lacked were added: each grid row once per run."""
+    archive = A.SnapshotArchive(spark, work or new_work_folder(spark, "archive"))
+    archive.add(job(spark, folder).inputs)
+    return archive.runs
+
+
 def snapshot_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     j = job(spark, folder)
     return M.snapshot_fingerprint(j.inputs.polls, j.signed)

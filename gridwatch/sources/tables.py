@@ -69,12 +69,15 @@ class Inputs:
         out._cache[name] = df
         return out
 
-    def with_polls(self, polls: DataFrame) -> "Inputs":
+    def with_polls(self, polls: DataFrame, since: int | None = None) -> "Inputs":
         """The same folder with these manifest rows alone.
 
-        Tabs and grid are read only within the range of their poll ids, a filter that reaches the Parquet scan.
+        Tabs and grid are read only within the range of their poll ids, a filter that reaches the Parquet scan.  The range
+        begins at the poll id ``since`` if that is lower.
         """
         least, most = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
+        if least is not None and since is not None:
+            least = min(least, since)
         out = self.with_table("sheet_polls", polls)
         for name in ("sheet_tabs", "sheet_cells"):
             out._cache[name] = self.table(name).filter((F.col("poll_id") >= least) & (F.col("poll_id") <= most))

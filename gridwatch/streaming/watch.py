@@ -35,6 +35,7 @@ from ..sources.tables import SCHEMAS, Inputs, table_path
 from .feed_state import ARRIVED_SCHEMA, DECIDED_SCHEMA, FeedWatcher
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+LOWEST_ID = -(2**63)
 PROGRESS_SCHEMA = "batch_id bigint, attempt string"
 ARRIVAL_SCHEMA = SCHEMAS["sheet_polls"] + ", status string"
 ARRIVAL_COLUMNS = ["poll_id", "feed_id", "source_id", "polled_at", "received_at", "status"]
@@ -272,8 +273,10 @@ def run_watcher(
 # ---------------------------------------------------------------- records
 
 
-def _ingest_batch(progress: _Progress, polls: DataFrame, batch_id: int, tables_of: Callable[[DataFrame], Inputs]) -> None:
-    """Append the records of the polls that no earlier micro-batch brought.  ``tables_of`` gives the tables of such polls.
+def _ingest_batch(progress: _Progress, polls: DataFrame, batch_id: int, tables_of: Callable[[DataFrame, int], Inputs]) -> None:
+    """Append the records of the polls that no earlier micro-batch brought.
+
+    ``tables_of`` gives the tables of such polls, and of all others from a poll id on that no micro-batch has covered yet.
 
     Grid rows of polls without a manifest row are quarantined up to the highest poll id that has arrived; later polls may
     still be waiting for theirs.
@@ -288,7 +291,8 @@ def _ingest_batch(progress: _Progress, polls: DataFrame, batch_id: int, tables_o
     polls_path = progress.batch_folder("polls", batch_id)
     polls.write.mode("errorifexists").parquet(polls_path)
     polls = spark.read.schema(polls.schema).parquet(polls_path)
-    inputs = tables_of(polls)
+    highest = None if seen_before is None else seen_before.agg(F.max("poll_id")).first()[0]
+    inputs = tables_of(polls, LOWEST_ID if highest is None else highest + 1)
     result = I.ingest_polls(inputs)
     result.records.write.mode("errorifexists").partitionBy("feed_id").parquet(progress.batch_folder("records", batch_id))
     seen = polls.select("poll_id")
@@ -303,7 +307,7 @@ def _ingest_batch(progress: _Progress, polls: DataFrame, batch_id: int, tables_o
 
 
 def _start_ingest(
-    arriving: DataFrame, work: str, available_now: bool, tables_of: Callable[[DataFrame], Inputs]
+    arriving: DataFrame, work: str, available_now: bool, tables_of: Callable[[DataFrame, int], Inputs]
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         _ingest_batch(_Progress(batch.sparkSession, work), batch, batch_id, tables_of)
@@ -323,8 +327,8 @@ def ingest_stream(
     """Start continuous ingest: records of each poll are appended once when its manifest row lands."""
     configure(spark)
 
-    def tables_of(polls: DataFrame) -> Inputs:
-        return Inputs(polls.sparkSession, inputs_folder).with_polls(polls)
+    def tables_of(polls: DataFrame, since: int) -> Inputs:
+        return Inputs(polls.sparkSession, inputs_folder).with_polls(polls, since)
 
     return _start_ingest(manifest_stream(spark, manifest_glob(inputs_folder), max_files), work, available_now, tables_of)
 
@@ -344,7 +348,7 @@ def follow_exports(
     """
     configure(spark)
 
-    def tables_of(polls: DataFrame) -> Inputs:
+    def tables_of(polls: DataFrame, since: int) -> Inputs:
         inputs = Inputs(polls.sparkSession, inputs_folder)
         for name, table in exported_tables(polls, exports).items():
             inputs = inputs.with_table(name, materialize(table, "exported") if name == "sheet_cells" else table)

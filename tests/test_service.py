@@ -7,7 +7,8 @@ import helpers as H
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gridwatch.plans import poll
+from gridwatch.functions.presets import ChangePolicy, WatchConfig
+from gridwatch.plans import poll, reports
 from gridwatch.plans.service import PollService
 from gridwatch.sources.store import VersionedStore
 from gridwatch.sources.tables import SCHEMAS
@@ -123,3 +124,46 @@ def test_a_failed_send_is_decided_again_at_the_next_poll(spark, folder, tmp_path
     W.watch_snapshots(spark, folder, work, max_files=1).awaitTermination()
     actions = {(r.poll_id, r.action) for r in W.snapshot_decisions(spark, work).where("row_key = 'Март:3'").collect()}
     assert actions == {(1, "sent"), (2, "send_failed"), (3, "sent")}
+
+
+def test_a_monitored_watcher_reports_each_poll_once(spark, folder, tmp_path_factory):
+    """Idle hints stay ten minutes apart, also when the service was restarted in between."""
+    work = str(tmp_path_factory.mktemp("work"))
+
+    def watched():
+        W.run_watcher(spark, folder, work, max_files=1).awaitTermination()
+        return {r.poll_id: tuple(r)[2:] for r in PollService(spark, work).reports().drop("fingerprint").collect()}
+
+    # read, with a command, sent, keys before and after, unchanged, anomalies, silent; flood, idle, empty state, hint
+    want = {
+        1: (2, 2, 1, 1, 2, 1, 1, 0, False, False, False, False),
+        2: (2, 2, 0, 2, 2, 1, 0, 0, False, True, False, True),
+        3: (2, 2, 1, 2, 2, 1, 0, 0, False, False, False, False),
+        4: (1, 1, 1, 0, 1, 0, 1, 0, False, False, True, False),
+    }  # poll 5 did not load
+    assert watched() == want
+    for p in (8, 12):
+        for name, rows in (
+            ("sheet_tabs", [(p, 1, 0, 0, "Март")]),
+            ("sheet_cells", [(p, 1, 0, 1, ["Бухгалтеру в чат"]), (p, 1, 0, 2, ["УПД"]), (p, 1, 0, 3, ["Счет 2"])]),
+        ):
+            spark.createDataFrame(rows, SCHEMAS[name]).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        H.polls(spark, [p]).write.mode("append").parquet(f"{folder}/sheet_polls.parquet")
+    idle = (2, 2, 0, 2, 2, 2, 0, 0, False, True, False)
+    assert watched() == want | {8: (*idle, False), 12: (*idle, True)}
+
+
+def test_a_preview_shows_only_notices_that_change(spark, folder):
+    def preview(current, planned):
+        rows = reports.preview_settings(spark, folder, current, planned).collect()
+        return {(r.poll_id, r.row_key): (r.current_text, r.planned_text) for r in rows}
+
+    now, always = WatchConfig(), WatchConfig(policy=ChangePolicy(every_poll=True))
+    assert preview(now, now) == {}
+    added = preview(now, always)
+    assert set(added) == {(1, "Март:2"), (2, "Март:2"), (3, "Март:2"), (3, "Март:3")}
+    assert all(before is None and after for before, after in added.values())
+    assert preview(always, now) == {key: (after, before) for key, (before, after) in added.items()}
+    branded = preview(always, WatchConfig(brand="Ромашка", policy=always.policy))
+    assert set(branded) == {(p, "Март:2") for p in (1, 2, 3)}  # other notices print no brand
+    assert all(before and "Ромашка" in after and "Ромашка" not in before for before, after in branded.values())
