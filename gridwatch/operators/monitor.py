@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,22 +71,67 @@ def feed_alerts(metrics: DataFrame) -> DataFrame:
     )
 
 
-def _spaced_events(interval_us: int):
-    """Keep the events that are due; rows come feed by feed and in order of time."""
+#: A feed's time line is cut into parts of this many intervals, which are worked on in parallel.
+INTERVALS_PER_PART = 48
+LONG_AGO = -(2**62)
+
+
+def _part_ends(interval_us: int):
+    """For each part: the last emission in it, by the event that emits first.
+
+    Which event that is depends on earlier parts, but it lies within one interval of the part's first event or is the next one
+    after.  Neighbouring events with the same end share a row, named by the latest of them.
+    """
 
     def run(batches):
-        import pyarrow as pa
+        for batch in batches:
+            rows = []
+            for feed, part, times in zip(batch.feed_id, batch.part, batch.times, strict=True):
+                first = times[: np.searchsorted(times, times[0] + interval_us) + 1]
+                end = first.copy()
+                while (following := np.searchsorted(times, end + interval_us)).min() < len(times):
+                    goes_on = following < len(times)
+                    end[goes_on] = times[following[goes_on]]
+                differs = np.append(end[1:] != end[:-1], True)
+                rows += [(feed, part, int(e), int(t)) for e, t in zip(first[differs], end[differs], strict=True)]
+            yield pd.DataFrame(rows, columns=["feed_id", "part", "emits_first", "end"])
 
-        feed = last = None
+    return run
+
+
+def _chained(interval_us: int):
+    """The last emission before each part; rows come feed by feed and in order of time."""
+
+    def run(batches):
+        feed = part = None
+        last, open_part = LONG_AGO, False
         for batch in batches:
-            due = []
-            for own, at in zip(batch.column("feed_id").to_pylist(), batch.column("t").to_pylist(), strict=True):
+            rows = []
+            for own, own_part, emits_first, end in batch.itertuples(index=False):
                 if own != feed:
-                    feed, last = own, None
-                due.append(at is None or last is None or at - last >= interval_us)
-                if due[-1]:
-                    last = at
-            yield batch.filter(pa.array(due, pa.bool_())).select(["feed_id", "poll_id", "polled_at"])
+                    feed, part, last = own, None, LONG_AGO
+                if own_part != part:
+                    part, open_part = own_part, True
+                    rows.append((feed, part, last))
+                if open_part and emits_first >= last + interval_us:
+                    last, open_part = end, False
+            yield pd.DataFrame(rows, columns=["feed_id", "part", "before"])
+
+    return run
+
+
+def _spaced_events(interval_us: int):
+    """The events of each part that are due, given the last emission before it."""
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for feed, before, times, polls in zip(batch.feed_id, batch.before, batch.times, batch.polls, strict=True):
+                at = np.searchsorted(times, before + interval_us)
+                while at < len(times):
+                    rows.append((feed, polls[at], times[at]))
+                    at = np.searchsorted(times, times[at] + interval_us)
+            yield pd.DataFrame(rows, columns=["feed_id", "poll_id", "t"])
 
     return run
 
@@ -92,18 +139,31 @@ def _spaced_events(interval_us: int):
 def throttle_alerts(events: DataFrame, interval_seconds: float = 600) -> DataFrame:
     """Emit an event when at least ``interval`` has passed since the last emitted one.
 
-    The interval restarts at each emission, not at each event, so the rule is a
-    sequential scan.  Spark sorts the events of each feed, spilling to disk if
-    need be, and the scan remembers only the last emission, so a long history
-    takes no more memory than a short one.  Events without a time are emitted.
+    The interval restarts at each emission, not at each event, so each emission depends on the one before.  To work on a busy
+    feed in many tasks, its time line is cut into parts.  Each part finds, in parallel, how it would end for every event that
+    could emit first in it; these few rows are chained in order; then the parts emit in parallel.  Of events at the same time
+    the lowest poll counts.  Events without a time are emitted.
     """
     interval_us = int(round(interval_seconds * 1_000_000))
     events = events.select("feed_id", "poll_id", "polled_at")
     if interval_us <= 0:
         return events.filter(F.lit(False))  # interval 0 emits nothing
-    timed = events.withColumn("t", F.unix_micros("polled_at"))
-    in_order = timed.repartition("feed_id").sortWithinPartitions("feed_id", "t", "poll_id")
-    return in_order.mapInArrow(_spaced_events(interval_us), events.schema)
+    timed = events.filter(F.col("polled_at").isNotNull()).groupBy("feed_id", F.unix_micros("polled_at").alias("t"))
+    moments = timed.agg(F.min("poll_id").alias("poll_id"))
+    part = F.floor(F.col("t") / F.lit(interval_us * INTERVALS_PER_PART)).alias("part")
+    parts = moments.groupBy("feed_id", part).agg(F.array_sort(F.collect_list(F.struct("t", "poll_id"))).alias("e")).select(
+        "feed_id", "part", F.col("e.t").alias("times"), F.col("e.poll_id").alias("polls")
+    )
+    ends = parts.select("feed_id", "part", "times").mapInPandas(
+        _part_ends(interval_us), "feed_id bigint, part bigint, emits_first bigint, end bigint"
+    )
+    in_order = ends.repartition("feed_id").sortWithinPartitions("feed_id", "part", "emits_first")
+    before = in_order.mapInPandas(_chained(interval_us), "feed_id bigint, part bigint, before bigint")
+    due = parts.join(before, ["feed_id", "part"]).mapInPandas(
+        _spaced_events(interval_us), "feed_id bigint, poll_id bigint, t bigint"
+    )
+    emitted = due.select("feed_id", "poll_id", F.timestamp_micros("t").alias("polled_at"))
+    return emitted.unionByName(events.filter(F.col("polled_at").isNull()))
 
 
 def poll_gaps(polls: DataFrame, threshold_seconds: int = 6 * 3600) -> DataFrame:

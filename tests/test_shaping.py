@@ -2,6 +2,7 @@
 
 import datetime as dt
 import hashlib
+import random
 
 import pytest
 from helpers import BASE_TIME, bindings, months, polls
@@ -225,6 +226,25 @@ def test_idle_hints_are_spaced_from_the_last_emission(spark):
     assert M.throttle_alerts(events, 0).count() == 0
 
 
+@pytest.mark.parametrize("spread", [5, 90, 40_000])
+def test_hints_of_a_busy_feed_equal_a_scan_in_order(spark, spread):
+    """Events of a minute apart or less cross many parts of the time line; some share their time, one has none."""
+    choose = random.Random(spread)
+    at, rows = 0, [(1, -1, None)]
+    for poll in range(4000):
+        at += choose.choice([0, 1, choose.randrange(spread)])
+        rows.append((poll % 7 // 6 + 1, poll, BASE_TIME + dt.timedelta(seconds=at)))
+    want, last = {-1}, {}
+    for feed, poll, time in rows[1:]:
+        if feed not in last or (time - last[feed]).total_seconds() >= 60:
+            want.add(poll)
+            last[feed] = time
+    events = spark.createDataFrame(rows, "feed_id bigint, poll_id bigint, polled_at timestamp").repartition(4)
+    found = M.throttle_alerts(events, 60).collect()
+    assert len(found) == len(want) and {r.poll_id for r in found} == want
+    assert {(r.feed_id, r.poll_id, r.polled_at) for r in found} <= set(rows)
+
+
 # ---------------------------------------------------------------- purge days
 
 MSG = "chat_id bigint, seq bigint, ts_ms bigint, body struct<mid: string, text: string>, sender struct<user_id: bigint, is_bot: boolean>"
