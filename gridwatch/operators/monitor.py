@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from .ingest import complete_polls, poll_sequence
 
 EMPTY_FINGERPRINT = "e3b0c44298fc"
+DIGEST_COLUMNS = ["feed_id", "poll_id", "rows", "fp"]
 
 
 def fingerprint_strings(actionable_signed: DataFrame) -> DataFrame:
@@ -23,18 +25,33 @@ def fingerprint_strings(actionable_signed: DataFrame) -> DataFrame:
     )
 
 
+def _digests(batches):
+    """Rows and fingerprint of each poll; strings come poll by poll and sorted, and only the hash so far is kept."""
+    poll, rows, digest = None, 0, hashlib.sha256()
+    for batch in batches:
+        done = []
+        for key, strings in batch.groupby(["feed_id", "poll_id"], sort=False, dropna=False)["s"]:
+            if key != poll:
+                if rows:
+                    done.append((*poll, rows, digest.hexdigest()[:12]))
+                poll, rows, digest = key, 0, hashlib.sha256()
+            digest.update((("|" if rows else "") + "|".join(strings)).encode())
+            rows += len(strings)
+        yield pd.DataFrame(done, columns=DIGEST_COLUMNS)
+    if rows:
+        yield pd.DataFrame([(*poll, rows, digest.hexdigest()[:12])], columns=DIGEST_COLUMNS)
+
+
 def snapshot_fingerprint(polls: DataFrame, actionable_signed: DataFrame) -> DataFrame:
     """Truncated SHA-256 over the sorted, '|'-joined row strings of every complete poll.
 
-    The hash needs the poll's rows in one sorted sequence, so each poll is
-    gathered into one task; a poll is one workbook snapshot, bounded by the
-    spreadsheet's own cell limit.  ``snapshot_digest`` is the mergeable
-    alternative for workbooks too large for that.
+    The hash needs a poll's strings in one sorted sequence.  Spark sorts them, spilling to disk if need be, and the hash takes
+    them in as they come, so a large poll needs no more memory than a small one.  ``snapshot_digest`` is the alternative that
+    can be computed in parts.
     """
-    per_poll = fingerprint_strings(actionable_signed).groupBy("feed_id", "poll_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.substring(F.sha2(F.array_join(F.array_sort(F.collect_list("s")), "|"), 256), 1, 12).alias("fp"),
-    )
+    strings = fingerprint_strings(actionable_signed)
+    in_order = strings.repartition("feed_id", "poll_id").sortWithinPartitions("feed_id", "poll_id", "s")
+    per_poll = in_order.mapInPandas(_digests, "feed_id bigint, poll_id bigint, rows bigint, fp string")
     base = complete_polls(polls).select("feed_id", "poll_id")
     return base.join(per_poll, ["feed_id", "poll_id"], "left").select(
         "feed_id",

@@ -214,6 +214,16 @@ def test_fingerprint_values(spark):
     assert fingerprint(spark, []) == hashlib.sha256(b"").hexdigest()[:12]
 
 
+def test_fingerprints_of_polls_longer_than_a_batch(spark):
+    sizes = {1: 25_000, 2: 0, 3: 1, 4: 10_000}
+    rows = [(1, p, "Лист", n, f"команда {n % 7}") for p, size in sizes.items() for n in range(size)]
+    signed = spark.createDataFrame(rows, "feed_id bigint, poll_id bigint, sheet_name string, row_number bigint, signature string")
+    found = {r.poll_id: (r.rows, r.fingerprint) for r in M.snapshot_fingerprint(polls(spark, list(sizes)), signed).collect()}
+    for p, size in sizes.items():
+        strings = sorted(f"Лист:{n}:команда {n % 7}".encode() for n in range(size))
+        assert found[p] == (size, hashlib.sha256(b"|".join(strings)).hexdigest()[:12])
+
+
 # ---------------------------------------------------------------- throttle
 
 
