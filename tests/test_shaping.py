@@ -224,6 +224,36 @@ def test_fingerprints_of_polls_longer_than_a_batch(spark):
         assert found[p] == (size, hashlib.sha256(b"|".join(strings)).hexdigest()[:12])
 
 
+# ---------------------------------------------------------------- alerts and delivery order
+
+
+def test_alerts_begin_at_their_thresholds(spark):
+    # initialized, sent, unchanged, with a command, keys before: flood, idle, empty state
+    cases = [
+        ((True, 40, 0, 80, 5), (True, False, False)),
+        ((True, 39, 0, 80, 5), (False, False, False)),
+        ((True, 40, 0, 79, 5), (False, False, False)),
+        ((True, 40, 1, 80, 5), (False, False, False)),
+        ((True, 0, 1, 1, 1), (False, True, False)),
+        ((True, 0, 0, 1, 1), (False, False, False)),
+        ((True, 0, 0, 0, 0), (False, False, True)),
+        ((True, 50, 0, 90, 0), (True, False, True)),
+        ((False, 50, 0, 90, 0), (False, False, False)),
+        ((None, 0, 1, 1, 0), (False, False, False)),
+    ]
+    schema = "feed_id int, poll_id int, initialized boolean, sent int, unchanged int, with_command int, previous_keys int"
+    metrics = spark.createDataFrame([(1, n, *counters) for n, (counters, _) in enumerate(cases)], schema)
+    found = {r.poll_id: (r.flood, r.idle, r.empty_state) for r in M.feed_alerts(metrics).collect()}
+    assert found == {n: alerts for n, (_, alerts) in enumerate(cases)}
+
+
+def test_notices_go_out_by_tab_and_then_by_row(spark):
+    rows = [(1, 1, 2, 3), (1, 1, 0, 10), (1, 1, 0, 9), (1, 1, 2, 2), (1, 2, 5, 7), (2, 3, 1, 1)]
+    df = spark.createDataFrame(rows, "feed_id int, poll_id int, sheet_order int, row_number int")
+    found = {(r.poll_id, r.seq): (r.sheet_order, r.row_number) for r in R.delivery_order(df).collect()}
+    assert found == {(1, 1): (0, 9), (1, 2): (0, 10), (1, 3): (2, 2), (1, 4): (2, 3), (2, 1): (5, 7), (3, 1): (1, 1)}
+
+
 # ---------------------------------------------------------------- throttle
 
 
