@@ -1,4 +1,4 @@
-"""Plan checks: no row-at-a-time Python, no single-partition shuffles, and results independent of partitioning."""
+"""Plan checks: no row-at-a-time Python, no single-partition or whole-grid shuffles, and results independent of partitioning."""
 
 import pytest
 from conftest import data_dir
@@ -38,3 +38,9 @@ def test_partition_count_changes_no_result(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+@pytest.mark.parametrize("name", ["actionable_rows", "grid_to_records"])
+def test_the_grid_is_not_shuffled(spark, name):
+    plan = physical(getattr(reports, name)(spark, data_dir("sf0.001")))
+    assert "Exchange hashpartitioning" not in plan

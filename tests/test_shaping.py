@@ -56,6 +56,24 @@ def test_cells_right_of_the_header_still_count_as_content(spark):
     assert records_of(spark, [["A"], ["", "x"]]) == {2: {"A": ""}}
 
 
+def test_each_poll_is_read_under_its_own_header(spark):
+    headers = {1: ["A", "B"], 2: ["A", "B"], 3: ["B", "A"], 5: ["A", "B"]}  # poll 4 has no header row
+    rows = [(p, 1, 7, 1, cells) for p, cells in headers.items()] + [(p, 1, 7, 2, ["x", str(p)]) for p in range(1, 6)]
+    rows += [(2, 2, 7, 9, ["y", "of another feed"])]  # feeds may share a tab id
+    out = I.grid_to_records(spark.createDataFrame(rows + rows[-3:], SCHEMAS["sheet_cells"])).collect()
+    assert sorted((r.feed_id, r.poll_id, r["values"]["A"], r["values"]["B"]) for r in out) == [
+        (1, 1, "x", "1"), (1, 2, "x", "2"), (1, 3, "3", "x"), (1, 5, "x", "5"), (2, 2, "y", "of another feed"),
+    ]
+
+
+@pytest.mark.parametrize("most", [0, I.MOST_SENT])
+def test_copies_and_tabs_are_matched_at_any_number(spark, monkeypatch, most):
+    monkeypatch.setattr(I, "MOST_SENT", most)
+    rows = [(p, 1, 7, n, ["A"] if n == 1 else [f"{p}-{n}"]) for p in (1, 2) for n in range(1, 5)]
+    out = I.grid_to_records(spark.createDataFrame(rows + rows[2:6], SCHEMAS["sheet_cells"])).collect()
+    assert sorted(r["values"]["A"] for r in out) == [f"{p}-{n}" for p in (1, 2) for n in range(2, 5)]
+
+
 def test_header_only_and_null_cells(spark):
     assert records_of(spark, [["A", "B"]]) == {}
     assert records_of(spark, [["A", None], [None, "1"], [None, None]]) == {2: {"A": ""}}
