@@ -40,7 +40,7 @@ def test_partition_count_changes_no_result(spark, name):
     assert few == many
 
 
-@pytest.mark.parametrize("name", ["actionable_rows", "grid_to_records", "clean_table", "drop_blank_rows"])
+@pytest.mark.parametrize("name", ["actionable_rows", "grid_to_records", "clean_table", "drop_blank_rows", "scan_sheets"])
 def test_the_grid_is_not_shuffled(spark, name):
     plan = physical(getattr(reports, name)(spark, data_dir("sf0.001")))
     assert "Exchange hashpartitioning" not in plan
