@@ -6,7 +6,8 @@ gives every cut that either vocabulary makes.  Between two cuts lies exactly one
 one pair of overlapping tokens, and a cut that both make closes a group.
 
 How many documents hold a pair is counted per block of documents and summed over the blocks by Spark.  The sums are joined
-back to the blocks, where each pair is asked for once, however many of the block's documents have it.
+back to the blocks, where each pair is asked for once, however many of the block's documents have it.  A block is stored as
+one row per document and one per pair, and put together again one at a time, so memory does not grow with their number.
 """
 
 from __future__ import annotations
@@ -33,11 +34,9 @@ BLOCK_PAIRS = 1 << 21
 #: A pair of ids is written as the first times this plus the second.
 PAIR = 1 << 16
 
-DOCUMENT = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, n_pairs bigint"
-BLOCK = (
-    "block bigint, pairs array<bigint>, n_docs array<bigint>, doc_ids array<bigint>, "
-    f"documents array<struct<{DOCUMENT}>>, places array<int>, times array<int>"
-)
+DOCUMENT = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
+#: Rows of documents have no ``place``, ``pair`` and ``n_docs``; rows of pairs have only these.
+BLOCK = f"block bigint, doc_id bigint, {DOCUMENT}, places array<int>, times array<int>, place int, pair bigint, n_docs bigint"
 
 
 def _sign_bytes() -> dict[str, int]:
@@ -94,7 +93,7 @@ def _slices(array, ends) -> list[bytes]:
 
 
 def align_texts(texts, vocabularies: Vocabularies):
-    """Align the tokens of each text: a list of tuples as in ``DOCUMENT``, and two arrays with the different pairs of each
+    """Align the tokens of each text: a list of tuples as in ``DOCUMENT`` and its number of pairs, and two arrays with the different pairs of each
     text, one text after another, and how many links each pair has there.
 
     Null and empty texts, and texts that a vocabulary cannot give back byte for byte, have no tokens.
@@ -162,13 +161,16 @@ def _steps(batches):
 def _align_blocks(docs: DataFrame, first: str, second: bytes) -> DataFrame:
     """Align documents (doc_id, text) and gather them in blocks; see ``BLOCK``.
 
-    ``pairs`` are the block's different pairs and ``n_docs`` how many of its documents have each.  ``places`` and
-    ``times`` hold, one document after another, its pairs as places in ``pairs`` and the links of each.
+    A block's different pairs are numbered by ``place``, and ``n_docs`` is how many of its documents have each.  A document
+    has its pairs as ``places``, and the links of each as ``times``.
     """
     shared = docs.sparkSession.sparkContext.broadcast((first, second))  # 2 MB
     block_type = StructType.fromDDL(BLOCK)
 
+    names = [field.split()[0] for field in DOCUMENT.split(", ")]
+
     def run(batches):
+        import numpy as np
         import pyarrow as pa
         import pyarrow.compute as pc
         from pyspark import TaskContext
@@ -179,15 +181,24 @@ def _align_blocks(docs: DataFrame, first: str, second: bytes) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         doc_ids, documents, pairs, times = [], [], [], []
 
+        def batch(n_rows, columns):
+            columns = {"block": np.full(n_rows, block), **columns}
+            arrays = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n_rows, f.type) for f in schema]
+            return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
         def finish():
             found = pa.table({"pair": pa.chunked_array(pairs, pa.int64())})
             known = found.group_by("pair", use_threads=False).aggregate([([], "count_all")])
-            places = pc.index_in(found["pair"], known["pair"].combine_chunks())
-            names = [field.name for field in schema.field("documents").type.value_type]
-            rows = [dict(zip(names, numbers, strict=True)) for numbers in documents]
-            columns = known["pair"], known["count_all"], doc_ids, rows, places, pa.chunked_array(times, pa.int64())
-            lists = [[block], *([x.to_numpy() if isinstance(x, pa.ChunkedArray) else x] for x in columns)]
-            return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(lists, schema, strict=True)], schema=schema)
+            places = pc.index_in(found["pair"], known["pair"].combine_chunks()).combine_chunks()
+            links = pa.chunked_array(times, pa.int64()).cast(pa.int32()).combine_chunks()
+            *numbers, n_pairs = zip(*documents, strict=True)
+            ends = pa.array(np.concatenate([[0], np.cumsum(n_pairs)]), pa.int32())
+            columns = dict(zip(names, numbers, strict=True), doc_id=doc_ids)
+            for name, values in (("places", places), ("times", links)):
+                columns[name] = pa.ListArray.from_arrays(ends, values, type=schema.field(name).type)
+            yield batch(len(doc_ids), columns)
+            counts = {"pair": known["pair"].to_numpy(), "n_docs": known["count_all"].to_numpy()}
+            yield batch(len(known), {"place": np.arange(len(known)), **counts})
 
         for rows in _steps(batches):
             numbers, found, links = align_texts([text for _, text in rows], vocabularies)
@@ -196,43 +207,35 @@ def _align_blocks(docs: DataFrame, first: str, second: bytes) -> DataFrame:
             pairs += found.chunks
             times += links.chunks
             if sum(map(len, pairs)) >= BLOCK_PAIRS:
-                yield finish()
+                yield from finish()
                 block, doc_ids, documents, pairs, times = block + 1, [], [], [], []
         if doc_ids:
-            yield finish()
+            yield from finish()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, BLOCK)
 
 
-def _score_documents(blocks: DataFrame) -> DataFrame:
-    """One row per document of the blocks, whose column ``known`` has place, n_docs and best for each of their pairs."""
+def _score_documents(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per document of the blocks; ``known`` has of_block, place, n_docs and best for each pair of a block."""
     result = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
 
-    def run(batches):
+    def score(documents, known):
         import numpy as np
         import pyarrow as pa
+        import pyarrow.compute as pc
 
-        def of(row, name):
-            return row.column(name)[0].values
-
-        for batch in batches:
-            for at in range(batch.num_rows):
-                row = batch.slice(at, 1)
-                documents, known = of(row, "documents"), of(row, "known")
-                order = np.argsort(known.field("place").to_numpy()) if known is not None else np.zeros(0, np.int64)
-                places, times = of(row, "places").to_numpy(), of(row, "times").to_numpy().astype(np.int64)
-                ends = np.concatenate([[0], np.cumsum(documents.field("n_pairs").to_numpy())])
+        order = np.argsort(known["place"].to_numpy())
+        places, times = (pc.list_flatten(documents[name]).to_numpy() for name in ("places", "times"))
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(documents["places"]).to_numpy())])
 
-                def total(name):
-                    values = known.field(name).to_numpy(zero_copy_only=False).astype(np.int64)[order] if len(order) else order
-                    sums = np.concatenate([[0], np.cumsum(values[places] * times)])
-                    return pa.array(np.diff(sums[ends]))
+        def total(name):
+            values = known[name].to_numpy().astype(np.int64)[order]
+            return pa.array(np.diff(np.concatenate([[0], np.cumsum(values[places] * times)])[ends]))
 
-                numbers = {name: documents.field(name) for name in ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")}
-                columns = {"doc_id": of(row, "doc_ids"), **numbers, "n_best": total("best"), "count_sum": total("n_docs")}
-                yield pa.RecordBatch.from_pydict({name.split()[0]: columns[name.split()[0]] for name in result.split(", ")})
+        scored = documents.append_column("n_best", total("best")).append_column("count_sum", total("n_docs"))
+        return scored.select([field.split()[0] for field in result.split(", ")])
 
-    return blocks.mapInArrow(run, result)
+    return documents.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(score, result)
 
 
 def align_vocabularies(docs: DataFrame, first: str, second: bytes) -> DataFrame:
@@ -245,15 +248,14 @@ def align_vocabularies(docs: DataFrame, first: str, second: bytes) -> DataFrame:
     ``align_texts``).  Repeated rows and ids count as documents of their own.
     """
     blocks = materialize(_align_blocks(docs, first, second), "aligned")
-    asked = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "n_docs")).alias("place", "_"))
-    counted = blocks.select(F.explode(F.arrays_zip("pairs", "n_docs")).alias("_")).groupBy(F.col("_.pairs").alias("pair"))
-    counted = counted.agg(F.sum("_.n_docs").alias("n_docs"))
+    asked = blocks.filter(F.col("pair").isNotNull()).select("block", "place", "pair", "n_docs")
+    counted = asked.groupBy("pair").agg(F.sum("n_docs").alias("n_docs"))
     # A token has at most as many pairs as the other vocabulary has tokens.
     most = F.max("n_docs").over(Window.partitionBy(F.expr(f"pair div {PAIR}")))
     counted = counted.withColumn("best", F.col("n_docs") == most)
-    answers = asked.select("block", "place", F.col("_.pairs").alias("pair")).join(counted, "pair")
-    known = answers.groupBy("block").agg(F.collect_list(F.struct("place", "n_docs", "best")).alias("known"))
-    return _score_documents(blocks.drop("pairs", "n_docs").join(known, "block", "left"))
+    known = asked.drop("n_docs").join(counted, "pair").select(F.col("block").alias("of_block"), "place", "n_docs", "best")
+    documents = blocks.filter(F.col("pair").isNull()).drop("place", "pair", "n_docs")
+    return _score_documents(documents, known)
 
 
 def aligned_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -80,6 +80,15 @@ def test_alignment_equals_brute_force(spark, files, monkeypatch, block_pairs):
     assert sorted(map(tuple, got.collect()), key=str) == expected(rows, files)
 
 
+def test_blocks_are_stored_in_short_rows(spark, files):
+    docs = documents(spark, [prose(n, 300) for n in range(20)]).coalesce(1)
+    rows = A._align_blocks(docs, *files).collect()
+    texts, pairs = [r for r in rows if r.pair is None], [r for r in rows if r.pair is not None]
+    assert len(texts) == docs.count() and len({r.block for r in rows}) == 1
+    assert sum(len(r.places) for r in texts) == sum(r.n_docs for r in pairs)
+    assert len(pairs) == len({r.pair for r in pairs})
+
+
 def test_long_texts_and_empty_table(spark, files):
     text = prose(1, 200_000) + "漢字" * 100_000
     (row,) = A.align_vocabularies(spark.createDataFrame([(1, text)], "doc_id long, text string"), *files).collect()
