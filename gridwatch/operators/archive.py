@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from ..sources.store import VersionedStore
 from ..sources.tables import Inputs
-from .ingest import complete_polls, distinct_grid, poll_sequence
+from .ingest import complete_polls, distinct_wide_grid, poll_sequence
 
 RUN_SCHEMA = (
     "feed_id bigint, sheet_id bigint, row_number bigint, first_poll_id bigint, last_poll_id bigint, polls bigint, "
@@ -77,7 +77,7 @@ def add_polls(runs: DataFrame, known: DataFrame, new: DataFrame, cells: DataFram
         *ROW, F.greatest("first", "block_first").alias("first"), F.least("last", "block_last").alias("last"), "cells"
     )
     arrived = places.filter("new = 1").select("feed_id", "poll_id", F.col("poll_rank").alias("first"))
-    rows = distinct_grid(cells).drop("feed_id").join(arrived, "poll_id")
+    rows = distinct_wide_grid(cells).drop("feed_id").join(arrived, "poll_id")
     joined = _joined(pieces.unionByName(rows.select(*ROW, "first", F.col("first").alias("last"), "cells")))
 
     for end in ("first", "last"):
