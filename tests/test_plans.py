@@ -1,5 +1,7 @@
 """Plan checks: no row-at-a-time Python, no single-partition or whole-grid shuffles, and results independent of partitioning."""
 
+import re
+
 import pytest
 from conftest import data_dir
 from oracle import spark_rows
@@ -44,3 +46,9 @@ def test_partition_count_changes_no_result(spark, name):
 def test_the_grid_is_not_shuffled(spark, name):
     plan = physical(getattr(reports, name)(spark, data_dir("sf0.001")))
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_watched_rows_are_not_gathered_in_the_driver(spark):
+    plan = physical(reports.sent_notices(reports.job(spark, data_dir("sf0.001"))))
+    joins = re.findall(r"(\w+Join)\(?.*row_key", plan)
+    assert joins and set(joins) == {"SortMergeJoin"}
