@@ -4,6 +4,7 @@ import re
 
 import pytest
 from conftest import data_dir
+from helpers import physical
 from oracle import spark_rows
 
 from gridwatch.plans import reports
@@ -12,10 +13,6 @@ QUERIES = ["decide_changes", "render_outbox", "replay_history", "poll_metrics",
            "late_polls", "state_size_history", "recent_messages"]
 
 
-def physical(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_row_python_and_no_global_shuffle(spark, name):
     if name == "render_outbox":  # the report reads back the table that it wrote

@@ -5,7 +5,8 @@ import hashlib
 import random
 
 import pytest
-from helpers import BASE_TIME, bindings, months, polls
+from helpers import BASE_TIME, bindings, months, physical, polls
+from pyspark.sql import functions as F
 
 from gridwatch.functions.presets import TEMPLATES
 from gridwatch.operators import ingest as I
@@ -74,6 +75,17 @@ def test_copies_and_tabs_are_matched_at_any_number(spark, monkeypatch, most):
     assert sorted(r["values"]["A"] for r in out) == [f"{p}-{n}" for p in (1, 2) for n in range(2, 5)]
 
 
+def test_tabs_that_share_their_headers_leave_the_grid_where_it_is(spark, monkeypatch):
+    monkeypatch.setattr(I, "MOST_SENT", 64)
+    names = [f"Tab {i}" for i in range(20)]
+    chosen = tabs(spark, names).select("feed_id", "poll_id", "sheet_id", "sheet_name", F.array(F.lit("A"), F.lit("B")).alias("names"))
+    grid = spark.createDataFrame([(1, 1, 100 + i, n, [str(n)]) for i in range(21) for n in (1, 2)], SCHEMAS["sheet_cells"])
+    out = I.with_tab_columns(grid, chosen)
+    assert "hashpartitioning" not in physical(out)
+    got = sorted((r.sheet_id, r.row_number, r.sheet_name, tuple(r.names)) for r in out.collect())
+    assert got == [(100 + i, n, names[i], ("A", "B")) for i in range(20) for n in (1, 2)]
+
+
 def test_header_only_and_null_cells(spark):
     assert records_of(spark, [["A", "B"]]) == {}
     assert records_of(spark, [["A", None], [None, "1"], [None, None]]) == {2: {"A": ""}}
