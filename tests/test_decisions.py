@@ -1,7 +1,7 @@
 """Poll sequences through the change detector: what each poll sends and stores."""
 
 import pytest
-from helpers import actionable, bindings, months, polls, send_log, state
+from helpers import actionable, bindings, months, physical, polls, send_log, state
 
 from gridwatch.functions.presets import ChangePolicy
 from gridwatch.operators import changes as C
@@ -104,3 +104,14 @@ def test_legacy_keys_are_migrated_before_comparing(spark):
 def test_canonical_feeds_keep_stored_keys_as_they_are(spark):
     result = run(spark, [{"Янв:2": A}], initialized=True, stored={"Январь:2": A})
     assert sent_per_poll(result, 1) == [1]
+
+
+def test_few_rows_are_found_without_shuffling_the_others(spark):
+    rows = spark.range(20000).selectExpr("id % 7 AS feed_id", "id AS poll_id", "concat('Tab:', id) AS row_key", "id AS value")
+    wanted = rows.filter("value % 100 = 3").select(*C.ROW_KEY)
+    found = C.likely_rows(rows, wanted)
+    assert found.columns == rows.columns
+    assert found.join(wanted, C.ROW_KEY).count() == 200
+    assert found.count() < 4000
+    assert C.likely_rows(rows, wanted.filter("false")).count() == 0
+    assert "hashpartitioning(feed_id" not in physical(found)
