@@ -90,6 +90,34 @@ def test_failed_first_send_is_stored_empty(spark):
     assert stored_after(result, 1) == {"Янв:2": ""}
 
 
+def test_failed_sends_can_hold_back_other_rows_as_catchup(spark):
+    """The failed rows are stored empty, so with one new row the next poll is over the threshold."""
+    first = {"Янв:2": A, "Янв:3": B, "Янв:4": C_}
+    failures = [(1, "Янв:3"), (1, "Янв:4")]
+    policy = ChangePolicy(catchup_threshold=2)
+    result = run(spark, [first, first | {"Янв:5": A}], policy, initialized=True, stored={"Янв:2": A}, failures=failures)
+    assert {r.row_key: r.action for r in result.decisions.collect() if r.poll_id == 2} == {
+        "Янв:2": "unchanged", "Янв:3": "catchup", "Янв:4": "catchup", "Янв:5": "catchup",
+    }
+    assert {r.poll_id: r.anomalies for r in result.gate.collect()} == {1: 2, 2: 3}
+
+
+def test_replay_rounds_take_only_rows_near_a_failure(spark, monkeypatch):
+    rows = {f"Янв:{n}": A for n in range(2, 42)}
+    per_poll = [rows, rows | {"Янв:2": B}, rows | {"Янв:2": B}]
+    sizes, decide = [], C.decide
+
+    def counted(rows, *rest):
+        sizes.append(rows.count())
+        return decide(rows, *rest)
+
+    monkeypatch.setattr(C, "decide", counted)
+    result = run(spark, per_poll, failures=[(2, "Янв:2")])
+    assert sent_per_poll(result, 3) == [0, 0, 1]
+    assert sizes[0] == sizes[-1] == 120
+    assert sizes[1:-1] and set(sizes[1:-1]) == {2}
+
+
 def test_removed_rows_leave_the_state(spark):
     result = run(spark, [{"Янв:2": A, "Янв:3": B}, {"Янв:2": A}])
     assert stored_after(result, 2) == {"Янв:2": A}
