@@ -179,6 +179,19 @@ def test_sinks_write_what_the_reports_return(spark):
     assert spark.read.parquet(f"{work}/rejected").count() == flags.filter(F.col("error").isNotNull()).count()
 
 
+def test_written_records_have_the_polls_of_each_row_side_by_side(spark):
+    schema = (
+        "feed_id bigint, poll_id bigint, sheet_id bigint, sheet_name string, sheet_order bigint, row_number bigint, "
+        "row_key string, values map<string,string>"
+    )
+    rows = [(1, p, 0, "Март", 0, n, f"Март:{n}", {"Счет": str(n)}) for p in (1, 2, 3) for n in (2, 3, 4)]
+    quarantine = spark.createDataFrame([], "feed_id bigint, poll_id bigint, reason string")
+    work = poll.new_work_folder(spark, "test-order")
+    I.write_records(I.IngestResult(spark.createDataFrame(rows, schema).coalesce(1), quarantine), f"{work}/records", f"{work}/quarantine")
+    written = [(r.row_number, r.poll_id) for r in spark.read.parquet(f"{work}/records").collect()]
+    assert written == [(n, p) for n in (2, 3, 4) for p in (1, 2, 3)]
+
+
 def test_reports_write_their_tables(spark):
     folder, work = data_dir("odd"), poll.new_work_folder(spark, "test-outputs")
 
