@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridwatch.functions.presets import ChangePolicy, WatchConfig
+from gridwatch.operators import changes
 from gridwatch.plans import poll, reports
 from gridwatch.plans.service import PollService
 from gridwatch.sources.store import VersionedStore
@@ -167,3 +168,14 @@ def test_a_preview_shows_only_notices_that_change(spark, folder):
     branded = preview(always, WatchConfig(brand="Ромашка", policy=always.policy))
     assert set(branded) == {(p, "Март:2") for p in (1, 2, 3)}  # other notices print no brand
     assert all(before and "Ромашка" in after and "Ромашка" not in before for before, after in branded.values())
+
+
+def test_a_preview_replays_the_history_once_if_both_settings_watch_the_same_column(spark, folder, monkeypatch):
+    replays, run_steps = [], changes.run_steps
+    monkeypatch.setattr(changes, "run_steps", lambda *args, **options: replays.append(1) or run_steps(*args, **options))
+    always = ChangePolicy(every_poll=True)
+    same = reports.preview_settings(spark, folder, WatchConfig(policy=always), WatchConfig(brand="Ромашка", policy=always))
+    assert same.count() == 3 and len(replays) == 1
+    other = reports.preview_settings(spark, folder, WatchConfig(), WatchConfig(watched_column="Клиент"))
+    assert all(r.current_text and r.planned_text is None for r in other.collect()) and other.count() > 0
+    assert len(replays) == 3
